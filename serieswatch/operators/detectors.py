@@ -28,7 +28,6 @@ from serieswatch.operators.ordering import (
     number_rows,
     with_halo,
 )
-from serieswatch.session import broadcast_if_small
 
 ZSCORE_THRESHOLD = 3.0
 IQR_MULTIPLIER = 1.5
@@ -75,23 +74,24 @@ def detect_zscore(
 ) -> Ordered:
     """``|x - mean| / std > threshold`` over the whole series; NULL score when
     the deviation is 0."""
-    stats = broadcast_if_small(
-        _per_part(o, series_stats(o, value).select(*o.keys, F.col("mean").alias("_zm"), F.col("std").alias("_zs")))
+    stats = _per_part(
+        o, series_stats(o, value).select(*o.keys, F.col("mean").alias("_zm"), F.col("std").alias("_zs"))
     )
     df = o.frame.join(stats, [*o.keys, PART])
     df = df.withColumn(score, safe_div(F.abs(F.col(value) - F.col("_zm")), F.col("_zs")))
     df = df.withColumn(out, flag(F.col(score), threshold)).drop("_zm", "_zs")
-    return Ordered(df, o.parts, o.keys, o.pos)
+    return Ordered(df, o.parts, o.keys, o.pos, o.hot)
 
 
 def by_value(o: Ordered, value: str = "value", *, block_rows: int | None = None) -> Ordered:
     """Renumber rows by ``(value, position)``: ``vr`` is the 0-based value rank.
 
-    Hot series are cut by value ranges, the same way time order is cut.
+    Hot series are cut by value ranges, the same way time order is cut; the
+    ranges recorded when the series were first numbered are reused.
     """
     kwargs = {} if block_rows is None else {"block_rows": block_rows}
     df = o.frame.drop(PART)
-    return number_rows(df, o.keys, [value, o.pos], "vr", **kwargs)
+    return number_rows(df, o.keys, [value, o.pos], "vr", hot=o.hot, **kwargs)
 
 
 def quartile_fences(v: Ordered, value: str = "value", multiplier: float = IQR_MULTIPLIER) -> DataFrame:
@@ -101,13 +101,12 @@ def quartile_fences(v: Ordered, value: str = "value", multiplier: float = IQR_MU
     Takes a value-ranked frame from :func:`by_value`; only the four rows next
     to the two quartile ranks are read, so no group is ever held in memory.
     """
-    n = v.parts.groupBy(*v.keys).agg(F.sum(CNT).alias("n"))
-    n = broadcast_if_small(n)
+    n = v.parts.select(*v.keys, PART, F.sum(CNT).over(Window.partitionBy(*v.keys)).alias("n"))
     rk = F.col("vr")
     nm1 = (F.col("n") - 1).cast("double")
     r1, r3 = nm1 * 0.25, nm1 * 0.75
     f1, f3 = F.floor(r1), F.floor(r3)
-    near = v.frame.join(n, v.keys).where(
+    near = v.frame.join(n, [*v.keys, PART]).where(
         (rk == f1) | (rk == f1 + 1) | (rk == f3) | (rk == f3 + 1)
     )
     x = F.col(value)
@@ -151,14 +150,12 @@ def detect_iqr(
     """
     if fences is None:
         fences = quartile_fences(v, value, multiplier)
-    f = broadcast_if_small(
-        _per_part(v, fences.select(*v.keys, F.col("lower").alias("_lo"), F.col("upper").alias("_hi")))
-    )
+    f = _per_part(v, fences.select(*v.keys, F.col("lower").alias("_lo"), F.col("upper").alias("_hi")))
     df = v.frame.join(f, [*v.keys, PART])
     x = F.col(value)
     df = df.withColumn(score, F.greatest(x - F.col("_hi"), F.col("_lo") - x))
     df = df.withColumn(out, F.coalesce((x < F.col("_lo")) | (x > F.col("_hi")), F.lit(False)))
-    return Ordered(df.drop("_lo", "_hi"), v.parts, v.keys, v.pos)
+    return Ordered(df.drop("_lo", "_hi"), v.parts, v.keys, v.pos, v.hot)
 
 
 def detect_moving_average(
@@ -175,7 +172,7 @@ def detect_moving_average(
     z = windows.expanding_zscore(m, "residual", start=w - 1, out="_maz")
     df = z.frame.withColumn(score, F.when(F.col(o.pos) >= w, F.abs(F.col("_maz"))))
     df = df.withColumn(out, flag(F.col(score), threshold)).drop("_maz", "ma", "residual")
-    return Ordered(df, o.parts, o.keys, o.pos)
+    return Ordered(df, o.parts, o.keys, o.pos, o.hot)
 
 
 def detect_sliding_zscore(
@@ -195,7 +192,7 @@ def detect_sliding_zscore(
     df = df.withColumn(out, flag(F.col(score), threshold))
     if not keep_stats:
         df = df.drop("mean", "std")
-    return Ordered(df, o.parts, o.keys, o.pos)
+    return Ordered(df, o.parts, o.keys, o.pos, o.hot)
 
 
 def detect_ema(
@@ -212,7 +209,7 @@ def detect_ema(
     df = e.frame.withColumn(score, F.abs(F.col(value) - F.col("_ema")))
     df = df.withColumn(out, flag(F.col(score), threshold))
     df = df.withColumnRenamed("_ema", "ema") if keep_ema else df.drop("_ema")
-    return Ordered(df, o.parts, o.keys, o.pos)
+    return Ordered(df, o.parts, o.keys, o.pos, o.hot)
 
 
 def knn_score(v: Ordered, value: str = "value", k: int = KNN_K, score: str = "score") -> Ordered:
@@ -233,7 +230,7 @@ def knn_score(v: Ordered, value: str = "value", k: int = KNN_K, score: str = "sc
     mean = F.aggregate("_d", F.lit(0.0), lambda acc, d: acc + d) / F.size("_d")
     df = df.withColumn(score, F.when(F.size("_d") > 0, mean)).drop("_d")
     df = df.where(~F.col(HALO)).drop(HALO)
-    return Ordered(df, v.parts, v.keys, v.pos)
+    return Ordered(df, v.parts, v.keys, v.pos, v.hot)
 
 
 def detect_knn(
@@ -246,7 +243,7 @@ def detect_knn(
 ) -> Ordered:
     """kNN score above an absolute distance."""
     s = knn_score(v, value, k, score)
-    return Ordered(s.frame.withColumn(out, flag(F.col(score), threshold)), v.parts, v.keys, v.pos)
+    return Ordered(s.frame.withColumn(out, flag(F.col(score), threshold)), v.parts, v.keys, v.pos, v.hot)
 
 
 __all__ = [

@@ -51,6 +51,7 @@ class Ordered:
     parts: DataFrame
     keys: list[str]
     pos: str
+    hot: DataFrame | None = None
 
     def rows(self) -> DataFrame:
         """The numbered rows without the internal part column."""
@@ -64,37 +65,50 @@ def _order_value(c: Column, dtype: str) -> Column:
     return c.cast("double")
 
 
+def hot_ranges(
+    df: DataFrame, keys: list[str], cols: list[str], block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """Keys with more than ``block_rows`` rows, with their part count and the
+    range of each column in ``cols`` (``_lo_<col>``, ``_hi_<col>``).
+
+    There are at most ``rows / block_rows`` hot keys; the table is marked for
+    broadcast only after its size is checked.
+    """
+    dtypes = dict(df.dtypes)
+    aggs = [F.count(F.lit(1)).alias("_hn")]
+    for c in cols:
+        x = _order_value(F.col(c), dtypes[c])
+        aggs += [F.min(x).alias(f"_lo_{c}"), F.max(x).alias(f"_hi_{c}")]
+    hot = (
+        df.groupBy(*keys)
+        .agg(*aggs)
+        .where(F.col("_hn") > block_rows)
+        .withColumn("_hnb", F.ceil(F.col("_hn") / F.lit(block_rows)).cast("long"))
+    )
+    return broadcast_if_small(hot, MAX_BROADCAST_ROWS)
+
+
 def assign_parts(
     df: DataFrame,
     keys: list[str],
     first_order: str,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``PART``: 0 for short series, a range cut of ``first_order`` for hot ones.
 
-    Hot keys are those with more than ``block_rows`` rows; there are at most
-    ``rows / block_rows`` of them, and the table of their ranges is broadcast
-    only after its size is checked.
+    ``hot`` may carry ranges computed earlier (see :func:`hot_ranges`); any
+    range works, because the cut only has to be monotone in the order.
     """
-    dtype = dict(df.dtypes)[first_order]
-    x = _order_value(F.col(first_order), dtype)
-    hot = (
-        df.where(F.col(first_order).isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_hn"), F.min(x).alias("_hlo"), F.max(x).alias("_hhi"))
-        .where(F.col("_hn") > block_rows)
-        .select(
-            *keys,
-            F.col("_hlo"),
-            F.col("_hhi"),
-            F.ceil(F.col("_hn") / F.lit(block_rows)).cast("long").alias("_hnb"),
-        )
-    )
-    hot = broadcast_if_small(hot, MAX_BROADCAST_ROWS)
+    if hot is None or f"_lo_{first_order}" not in hot.columns:
+        hot = hot_ranges(df, keys, [first_order], block_rows)
+    lo, hi = f"_lo_{first_order}", f"_hi_{first_order}"
+    hot = hot.select(*keys, F.col(lo).alias("_hlo"), F.col(hi).alias("_hhi"), "_hnb")
+    x = _order_value(F.col(first_order), dict(df.dtypes)[first_order])
     cut = F.floor((x - F.col("_hlo")) / (F.col("_hhi") - F.col("_hlo")) * F.col("_hnb"))
     part = F.when(
         F.col("_hnb").isNotNull() & (F.col("_hhi") > F.col("_hlo")) & x.isNotNull(),
-        F.least(F.col("_hnb") - 1, cut),
+        F.greatest(F.lit(0), F.least(F.col("_hnb") - 1, cut)),
     ).otherwise(F.lit(0))
     return (
         df.join(hot, keys, "left")
@@ -111,15 +125,21 @@ def number_rows(
     *,
     dedup_on: list[str] | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    hot: DataFrame | None = None,
+    range_cols: list[str] | None = None,
 ) -> Ordered:
     """Number rows ``0..n-1`` within each key by ``order``.
 
     ``order`` must be a total order within a key (add a tie-breaker).  When
     ``dedup_on`` is given, rows equal on ``keys + dedup_on`` count once; such
     copies must agree on the order columns, which holds for repeated
-    deliveries of one reading.
+    deliveries of one reading.  ``range_cols`` adds the ranges of further
+    columns to the hot-key table kept on the result, so that a later
+    re-ordering by one of them needs no extra pass.
     """
-    staged = assign_parts(df, keys, order[0], block_rows)
+    if hot is None:
+        hot = hot_ranges(df, keys, [order[0], *(range_cols or [])], block_rows)
+    staged = assign_parts(df, keys, order[0], block_rows, hot)
     staged = staged.repartition(*keys, PART)
     if dedup_on:
         staged = staged.dropDuplicates([*keys, PART, *dedup_on])
@@ -133,7 +153,7 @@ def number_rows(
         .withColumn(pos, (F.col(OFF) + F.col("_rn") - 1).cast("long"))
         .drop("_rn", OFF)
     )
-    return Ordered(frame, parts, keys, pos)
+    return Ordered(frame, parts, keys, pos, hot)
 
 
 def with_halo(o: Ordered, before: int, after: int = 0) -> DataFrame:
@@ -162,7 +182,6 @@ def with_halo(o: Ordered, before: int, after: int = 0) -> DataFrame:
         F.col(OFF).alias("_start"),
         (F.col(OFF) + F.col(CNT)).alias("_end"),
     ).where((F.size("_next") > 0) | (F.size("_prev") > 0))
-    reach = broadcast_if_small(reach)
     t = F.col(pos)
     near = o.frame.join(reach, [*keys, PART]).where(
         (t >= F.col("_end") - before) | (t < F.col("_start") + after)
@@ -189,3 +208,24 @@ def with_halo(o: Ordered, before: int, after: int = 0) -> DataFrame:
 def part_window(o: Ordered) -> Window:
     """The window spec over one part, ordered by position."""
     return Window.partitionBy(*o.keys, PART).orderBy(o.pos)
+
+
+def running_sums(o: Ordered, sums: dict[str, str]) -> Ordered:
+    """Inclusive running sums over each series in position order.
+
+    ``sums`` maps an output name to the column summed.  Each part sums its own
+    rows; a small table of part totals supplies what the earlier parts add.
+    """
+    keys = o.keys
+    grow = part_window(o).rowsBetween(Window.unboundedPreceding, 0)
+    df = o.frame.select("*", *[F.sum(c).over(grow).alias(f"_loc_{n}") for n, c in sums.items()])
+    tot = o.frame.groupBy(*keys, PART).agg(*[F.sum(c).alias(f"_tot_{n}") for n, c in sums.items()])
+    prior = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    pref = tot.select(
+        *keys, PART, *[F.sum(f"_tot_{n}").over(prior).alias(f"_pre_{n}") for n in sums]
+    ).where(F.coalesce(*[F.col(f"_pre_{n}").isNotNull() for n in sums]))
+    df = df.join(pref, [*keys, PART], "left")
+    for n in sums:
+        df = df.withColumn(n, F.col(f"_loc_{n}") + F.coalesce(F.col(f"_pre_{n}"), F.lit(0)))
+        df = df.drop(f"_loc_{n}", f"_pre_{n}")
+    return Ordered(df, o.parts, keys, o.pos, o.hot)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from serieswatch.functions.columns import safe_div
 from serieswatch.operators.ordering import HALO, OFF, PART, Ordered, part_window, with_halo
-from serieswatch.session import broadcast_if_small
 
 
 def _check_window(w: int) -> None:
@@ -39,7 +38,7 @@ def rolling_stats(o: Ordered, value: str = "value", w: int = 50) -> Ordered:
         F.when(full, F.avg(value).over(frame)).alias("mean"),
         F.when(full, F.stddev_pop(value).over(frame)).alias("std"),
     )
-    return Ordered(_home(df), o.parts, o.keys, o.pos)
+    return Ordered(_home(df), o.parts, o.keys, o.pos, o.hot)
 
 
 def moving_average(o: Ordered, value: str = "value", w: int = 50) -> Ordered:
@@ -49,7 +48,7 @@ def moving_average(o: Ordered, value: str = "value", w: int = 50) -> Ordered:
     frame = part_window(o).rowsBetween(-(w - 1), 0)
     df = with_halo(o, w - 1).select("*", F.avg(value).over(frame).alias("ma"))
     df = df.withColumn("residual", F.col(value) - F.col("ma"))
-    return Ordered(_home(df), o.parts, o.keys, o.pos)
+    return Ordered(_home(df), o.parts, o.keys, o.pos, o.hot)
 
 
 def expanding_zscore(
@@ -106,7 +105,6 @@ def expanding_zscore(
         F.coalesce(F.sum("_s1").over(prior), F.lit(0.0)).alias("_qs1"),
         F.coalesce(F.sum("_s2").over(prior), F.lit(0.0)).alias("_qs2"),
     ).where(F.col("_qn") > 0)
-    pref = broadcast_if_small(pref)
     df = df.join(pref, [*keys, PART], "left")
     qn = F.coalesce(F.col("_qn"), F.lit(0)).cast("double")
     qmean = F.col("_c") + safe_div(F.col("_qs1"), qn)
@@ -125,7 +123,7 @@ def expanding_zscore(
     df = df.withColumn(out, z).drop(
         "_x", "_ln", "_lmean", "_lm2", "_qn", "_qs1", "_qs2", "_c"
     )
-    return Ordered(df, o.parts, keys, pos)
+    return Ordered(df, o.parts, keys, pos, o.hot)
 
 
 def ema_horizon(alpha: float) -> int:
@@ -149,7 +147,7 @@ def ema(o: Ordered, value: str = "value", alpha: float = 0.1, out: str = "ema")
         raise ValueError(f"alpha must be in (0, 1], got {alpha!r}")
     t = F.col(o.pos)
     if alpha == 1.0:
-        return Ordered(o.frame.withColumn(out, F.col(value)), o.parts, o.keys, o.pos)
+        return Ordered(o.frame.withColumn(out, F.col(value)), o.parts, o.keys, o.pos, o.hot)
     a = 1.0 - alpha
     k = ema_horizon(alpha)
     df = with_halo(o, k)
@@ -168,17 +166,17 @@ def ema(o: Ordered, value: str = "value", alpha: float = 0.1, out: str = "ema")
     carry = F.when(F.col("_run") > 0, F.coalesce(F.col("_prev"), F.lit(0.0))).otherwise(F.lit(0.0))
     df = df.withColumn(out, F.col("_eloc") + F.pow(F.lit(a), F.col("_j") + 1) * carry)
     df = df.drop("_run", "_j", "_wx", "_eloc", "_prev")
-    return Ordered(_home(df), o.parts, o.keys, o.pos)
+    return Ordered(_home(df), o.parts, o.keys, o.pos, o.hot)
 
 
 def recent(o: Ordered, n: int = 200) -> Ordered:
     """The ``n`` highest positions of each series (all when shorter)."""
     if n < 0:
         raise ValueError("n must be non-negative")
-    total = o.parts.groupBy(*o.keys).agg(F.sum("_cnt").alias("_total"))
-    total = broadcast_if_small(total)
-    df = o.frame.join(total, o.keys).where(F.col(o.pos) >= F.col("_total") - n).drop("_total")
-    return Ordered(df, o.parts, o.keys, o.pos)
+    whole = Window.partitionBy(*o.keys)
+    total = o.parts.select(*o.keys, PART, F.sum("_cnt").over(whole).alias("_total"))
+    df = o.frame.join(total, [*o.keys, PART]).where(F.col(o.pos) >= F.col("_total") - n).drop("_total")
+    return Ordered(df, o.parts, o.keys, o.pos, o.hot)
 
 
 __all__ = [

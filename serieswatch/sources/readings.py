@@ -72,7 +72,8 @@ def valid_ordered(
     """The valid readings, each ``reading_id`` once, numbered per series."""
     ok = classify(readings, series, kinds).where(F.col("reason").isNull()).drop("reason")
     return number_rows(
-        ok, ["series_id"], ["ts", "reading_id"], "t", dedup_on=["reading_id"], block_rows=block_rows
+        ok, ["series_id"], ["ts", "reading_id"], "t", dedup_on=["reading_id"],
+        block_rows=block_rows, range_cols=["value"],
     )
 
 
