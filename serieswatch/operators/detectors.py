@@ -25,6 +25,7 @@ from serieswatch.operators.ordering import (
     OFF,
     PART,
     Ordered,
+    materialize,
     number_rows,
     with_halo,
 )
@@ -87,11 +88,12 @@ def by_value(o: Ordered, value: str = "value", *, block_rows: int | None = None)
     """Renumber rows by ``(value, position)``: ``vr`` is the 0-based value rank.
 
     Hot series are cut by value ranges, the same way time order is cut; the
-    ranges recorded when the series were first numbered are reused.
+    ranges recorded when the series were first numbered are reused.  The
+    result is checkpointed, since quartiles and kNN both read it.
     """
     kwargs = {} if block_rows is None else {"block_rows": block_rows}
     df = o.frame.drop(PART)
-    return number_rows(df, o.keys, [value, o.pos], "vr", hot=o.hot, **kwargs)
+    return materialize(number_rows(df, o.keys, [value, o.pos], "vr", hot=o.hot, **kwargs))
 
 
 def quartile_fences(v: Ordered, value: str = "value", multiplier: float = IQR_MULTIPLIER) -> DataFrame:
@@ -168,7 +170,7 @@ def detect_moving_average(
 ) -> Ordered:
     """Absolute z-score of the moving-average residual against all residuals
     from position ``w-1`` on; scored from position ``w``."""
-    m = windows.moving_average(o, value, w)
+    m = materialize(windows.moving_average(o, value, w))
     z = windows.expanding_zscore(m, "residual", start=w - 1, out="_maz")
     df = z.frame.withColumn(score, F.when(F.col(o.pos) >= w, F.abs(F.col("_maz"))))
     df = df.withColumn(out, flag(F.col(score), threshold)).drop("_maz", "ma", "residual")
@@ -195,6 +197,43 @@ def detect_sliding_zscore(
     return Ordered(df, o.parts, o.keys, o.pos, o.hot)
 
 
+def trailing_detectors(
+    o: Ordered,
+    value: str = "value",
+    *,
+    ma_window: int = MOVING_AVERAGE_WINDOW,
+    ma_threshold: float = MOVING_AVERAGE_THRESHOLD,
+    alpha: float = EMA_ALPHA,
+    ema_threshold: float = EMA_THRESHOLD,
+    sliding_window: int = SLIDING_WINDOW,
+    sliding_threshold: float = SLIDING_THRESHOLD,
+) -> Ordered:
+    """The moving-average, EMA and sliding z-score detectors in one pass.
+
+    One halo frame, long enough for all three, is built once; the trailing
+    windows share one sort, and the expanding residual z-score then runs
+    over the checkpointed result.  Adds ``score_<name>`` and
+    ``flag_<name>`` for ``moving_average``, ``ema`` and ``sliding_zscore``.
+    """
+    halo = max(ma_window - 1, sliding_window - 1, windows.ema_horizon(alpha))
+    df = with_halo(o, halo)
+    df = windows.moving_average_cols(df, o, value, ma_window)
+    df = windows.rolling_cols(df, o, value, sliding_window)
+    df = windows.ema_cols(df, o, value, alpha, "_ema")
+    df = df.where(~F.col(HALO)).drop(HALO)
+    std = F.when(F.col("std") == 0, F.lit(SLIDING_ZERO_STD)).otherwise(F.col("std"))
+    df = df.withColumn("score_sliding_zscore", F.abs(F.col(value) - F.col("mean")) / std)
+    df = df.withColumn("flag_sliding_zscore", flag(F.col("score_sliding_zscore"), sliding_threshold))
+    df = df.withColumn("score_ema", F.abs(F.col(value) - F.col("_ema")))
+    df = df.withColumn("flag_ema", flag(F.col("score_ema"), ema_threshold))
+    x = materialize(Ordered(df.drop("mean", "std", "_ema", "ma"), o.parts, o.keys, o.pos, o.hot))
+    z = windows.expanding_zscore(x, "residual", start=ma_window - 1, out="_maz")
+    sc = F.when(F.col(o.pos) >= ma_window, F.abs(F.col("_maz")))
+    out = z.frame.withColumn("score_moving_average", sc)
+    out = out.withColumn("flag_moving_average", flag(F.col("score_moving_average"), ma_threshold))
+    return Ordered(out.drop("_maz", "residual"), o.parts, o.keys, o.pos, o.hot)
+
+
 def detect_ema(
     o: Ordered,
     value: str = "value",
@@ -255,6 +294,7 @@ __all__ = [
     "detect_moving_average",
     "detect_sliding_zscore",
     "detect_ema",
+    "trailing_detectors",
     "knn_score",
     "detect_knn",
     "flag",

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieswatch.session import MAX_BROADCAST_ROWS, broadcast_if_small
+from serieswatch.session import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
 
 PART = "_part"
 OFF = "_off"
@@ -71,8 +71,9 @@ def hot_ranges(
     """Keys with more than ``block_rows`` rows, with their part count and the
     range of each column in ``cols`` (``_lo_<col>``, ``_hi_<col>``).
 
-    There are at most ``rows / block_rows`` hot keys; the table is marked for
-    broadcast only after its size is checked.
+    There are at most ``rows / block_rows`` hot keys.  The table is
+    checkpointed (one small write), so checking its size before marking it
+    for broadcast costs no second pass over the rows.
     """
     dtypes = dict(df.dtypes)
     aggs = [F.count(F.lit(1)).alias("_hn")]
@@ -85,7 +86,7 @@ def hot_ranges(
         .where(F.col("_hn") > block_rows)
         .withColumn("_hnb", F.ceil(F.col("_hn") / F.lit(block_rows)).cast("long"))
     )
-    return broadcast_if_small(hot, MAX_BROADCAST_ROWS)
+    return broadcast_if_small(checkpoint(hot), MAX_BROADCAST_ROWS)
 
 
 def assign_parts(
@@ -156,6 +157,22 @@ def number_rows(
     return Ordered(frame, parts, keys, pos, hot)
 
 
+def materialize(o: Ordered) -> Ordered:
+    """Checkpoint the numbered rows in the shared folder and rebuild the part
+    table from them.
+
+    Cuts the lineage, so later operators that read the rows several times do
+    not repeat the numbering, and a lost executor recovers from the written
+    copy.  The checkpoint keeps the ``(keys, part)`` partitioning, so windows
+    over parts run with no further exchange.
+    """
+    frame = checkpoint(o.frame)
+    parts = frame.groupBy(*o.keys, PART).agg(
+        F.min(o.pos).cast("long").alias(OFF), F.count(F.lit(1)).cast("long").alias(CNT)
+    )
+    return Ordered(frame, checkpoint(parts), o.keys, o.pos, o.hot)
+
+
 def with_halo(o: Ordered, before: int, after: int = 0) -> DataFrame:
     """Each part's rows plus copies of the ``before`` rows that precede it and
     the ``after`` rows that follow it in the series.

@@ -27,17 +27,32 @@ def _home(df: DataFrame) -> DataFrame:
     return df.where(~F.col(HALO)).drop(HALO)
 
 
-def rolling_stats(o: Ordered, value: str = "value", w: int = 50) -> Ordered:
-    """``mean`` and population ``std`` of the last ``w`` values, the point
-    included; both NULL until the window is full (position < w-1)."""
+def rolling_cols(df: DataFrame, o: Ordered, value: str = "value", w: int = 50) -> DataFrame:
+    """Add ``mean`` and ``std`` of the last ``w`` values to a frame that
+    carries at least ``w-1`` halo rows per part (see :func:`with_halo`)."""
     _check_window(w)
     frame = part_window(o).rowsBetween(-(w - 1), 0)
     full = F.col(o.pos) >= w - 1
-    df = with_halo(o, w - 1).select(
+    return df.select(
         "*",
         F.when(full, F.avg(value).over(frame)).alias("mean"),
         F.when(full, F.stddev_pop(value).over(frame)).alias("std"),
     )
+
+
+def moving_average_cols(df: DataFrame, o: Ordered, value: str = "value", w: int = 50) -> DataFrame:
+    """Add ``ma`` and ``residual`` to a frame with at least ``w-1`` halo rows."""
+    _check_window(w)
+    frame = part_window(o).rowsBetween(-(w - 1), 0)
+    df = df.select("*", F.avg(value).over(frame).alias("ma"))
+    return df.withColumn("residual", F.col(value) - F.col("ma"))
+
+
+def rolling_stats(o: Ordered, value: str = "value", w: int = 50) -> Ordered:
+    """``mean`` and population ``std`` of the last ``w`` values, the point
+    included; both NULL until the window is full (position < w-1)."""
+    _check_window(w)
+    df = rolling_cols(with_halo(o, w - 1), o, value, w)
     return Ordered(_home(df), o.parts, o.keys, o.pos, o.hot)
 
 
@@ -45,9 +60,7 @@ def moving_average(o: Ordered, value: str = "value", w: int = 50) -> Ordered:
     """``ma``: mean of the last ``w`` values (all so far during warm-up), and
     ``residual = value - ma``."""
     _check_window(w)
-    frame = part_window(o).rowsBetween(-(w - 1), 0)
-    df = with_halo(o, w - 1).select("*", F.avg(value).over(frame).alias("ma"))
-    df = df.withColumn("residual", F.col(value) - F.col("ma"))
+    df = moving_average_cols(with_halo(o, w - 1), o, value, w)
     return Ordered(_home(df), o.parts, o.keys, o.pos, o.hot)
 
 
@@ -133,24 +146,24 @@ def ema_horizon(alpha: float) -> int:
     return int(math.ceil(math.log(2.0**-56) / math.log(1.0 - alpha))) + 1
 
 
-def ema(o: Ordered, value: str = "value", alpha: float = 0.1, out: str = "ema") -> Ordered:
-    """Exponential moving average with no bias correction:
-    ``e[0] = x[0]``, ``e[t] = alpha*x[t] + (1-alpha)*e[t-1]``.
+def ema_cols(
+    df: DataFrame, o: Ordered, value: str = "value", alpha: float = 0.1, out: str = "ema"
+) -> DataFrame:
+    """Add the exponential moving average ``out`` to a frame that carries at
+    least :func:`ema_horizon` halo rows per part.
 
-    History older than :func:`ema_horizon` rows weighs less than 2^-56 and is
-    left out.  Rows are grouped in runs of ``K`` = horizon positions; inside a
-    run the average is a scaled running sum, and the run before contributes
-    its last average times ``(1-alpha)^(j+1)``.  All of it is built-in window
-    arithmetic, with a ``K``-row halo from the previous part.
+    Rows are grouped in runs of ``K`` = horizon positions; inside a run the
+    average is a scaled running sum, and the run before contributes its last
+    average times ``(1-alpha)^(j+1)``.  History older than ``K`` rows weighs
+    less than 2^-56 and is left out.  All of it is built-in window arithmetic.
     """
     if not (0.0 < alpha <= 1.0):
         raise ValueError(f"alpha must be in (0, 1], got {alpha!r}")
-    t = F.col(o.pos)
     if alpha == 1.0:
-        return Ordered(o.frame.withColumn(out, F.col(value)), o.parts, o.keys, o.pos, o.hot)
+        return df.withColumn(out, F.col(value))
+    t = F.col(o.pos)
     a = 1.0 - alpha
     k = ema_horizon(alpha)
-    df = with_halo(o, k)
     run = F.floor(t / k)
     j = t - run * k
     weight = F.when(t == 0, F.lit(1.0)).otherwise(F.lit(alpha))
@@ -165,7 +178,15 @@ def ema(o: Ordered, value: str = "value", alpha: float = 0.1, out: str = "ema")
     df = df.withColumn("_prev", F.last(run_end, ignorenulls=True).over(before))
     carry = F.when(F.col("_run") > 0, F.coalesce(F.col("_prev"), F.lit(0.0))).otherwise(F.lit(0.0))
     df = df.withColumn(out, F.col("_eloc") + F.pow(F.lit(a), F.col("_j") + 1) * carry)
-    df = df.drop("_run", "_j", "_wx", "_eloc", "_prev")
+    return df.drop("_run", "_j", "_wx", "_eloc", "_prev")
+
+
+def ema(o: Ordered, value: str = "value", alpha: float = 0.1, out: str = "ema") -> Ordered:
+    """Exponential moving average with no bias correction:
+    ``e[0] = x[0]``, ``e[t] = alpha*x[t] + (1-alpha)*e[t-1]``."""
+    if not (0.0 < alpha <= 1.0):
+        raise ValueError(f"alpha must be in (0, 1], got {alpha!r}")
+    df = ema_cols(with_halo(o, ema_horizon(alpha)), o, value, alpha, out)
     return Ordered(_home(df), o.parts, o.keys, o.pos, o.hot)
 
 
@@ -180,6 +201,9 @@ def recent(o: Ordered, n: int = 200) -> Ordered:
 
 
 __all__ = [
+    "rolling_cols",
+    "moving_average_cols",
+    "ema_cols",
     "rolling_stats",
     "moving_average",
     "expanding_zscore",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from serieswatch.operators import detectors as D
 from serieswatch.operators import windows as W
 from serieswatch.operators.ensemble import majority_vote
-from serieswatch.operators.ordering import DEFAULT_BLOCK_ROWS, PART, Ordered
+from serieswatch.operators.ordering import DEFAULT_BLOCK_ROWS, PART, Ordered, materialize
 from serieswatch.plans.common import SERIES_OUT, load_valid
 
 DETECTORS = ("zscore", "iqr", "moving_average", "knn", "ema", "sliding_zscore")
@@ -68,14 +68,13 @@ def all_detectors(o: Ordered, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> Ordere
     """All six detectors at their default settings on one frame.
 
     Adds ``score_<name>`` and ``flag_<name>`` for each name in
-    :data:`DETECTORS`.  The trailing-window detectors run on the time-ordered
-    parts; the frame is then re-ranked by value once for kNN and the exact
-    quartiles, carrying every earlier column, so there is no join back.
+    :data:`DETECTORS`.  The trailing-window detectors share one pass over the
+    time-ordered parts; the frame is then re-ranked by value once for kNN and
+    the exact quartiles, carrying every earlier column, so there is no join
+    back.  Each stage is checkpointed, so no stage is computed twice.
     """
-    x = D.detect_zscore(o, score="score_zscore", out="flag_zscore")
-    x = D.detect_moving_average(x, score="score_moving_average", out="flag_moving_average")
-    x = D.detect_ema(x, score="score_ema", out="flag_ema")
-    x = D.detect_sliding_zscore(x, score="score_sliding_zscore", out="flag_sliding_zscore")
+    x = D.trailing_detectors(o)
+    x = D.detect_zscore(x, score="score_zscore", out="flag_zscore")
     v = D.by_value(x, block_rows=block_rows)
     v = D.detect_knn(v, score="score_knn", out="flag_knn")
     v = D.detect_iqr(v, score="score_iqr", out="flag_iqr")
