@@ -182,3 +182,17 @@ def recent_window(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_
     return last.frame.join(b, ["series_id", PART]).select(
         "series_id", "t", "ts", "value", "is_anomaly", "y_min", "y_max"
     )
+
+
+def upsert_alerts(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """Merge the latest sliding z-score alerts into the persistent alerts
+    table at ``table_root`` (a fresh folder in the shared area by default)
+    and return the table after the merge."""
+    from serieswatch.session import work_path
+    from serieswatch.sinks.alerts import merge_alerts
+
+    o = D.detect_sliding_zscore(load_valid(spark, data_dir, block_rows))
+    current = o.frame.where("is_anomaly").select("series_id", "reading_id", "t", "ts", "value", "score")
+    return merge_alerts(current, table_root or work_path(spark, "alerts"))

@@ -180,3 +180,7 @@ FROM sliding_flags
 WINDOW s AS (PARTITION BY series_id)
 QUALIFY t >= count(*) OVER s - 200
 """
+
+UPSERT_ALERTS_SQL = VALID_SERIES + SLIDING_ZSCORE_SCORES + """
+SELECT series_id, reading_id, t, ts, value, score FROM sliding_flags WHERE is_anomaly
+"""
