@@ -184,3 +184,21 @@ QUALIFY t >= count(*) OVER s - 200
 UPSERT_ALERTS_SQL = VALID_SERIES + SLIDING_ZSCORE_SCORES + """
 SELECT series_id, reading_id, t, ts, value, score FROM sliding_flags WHERE is_anomaly
 """
+
+MAJORITY_VOTE_SQL = "WITH RECURSIVE" + VALID_SERIES.replace("WITH", "", 1) + ZSCORE_SCORES + \
+    IQR_FENCE_VALUES + MOVING_AVERAGE_VALUES + SLIDING_ZSCORE_SCORES + EMA_VALUES + KNN_VALUES + """
+, votes AS (
+  SELECT n.series_id, n.t,
+    (coalesce(z.is_anomaly, false)::INT + coalesce(i.is_anomaly, false)::INT
+     + coalesce(m.is_anomaly, false)::INT + coalesce(k.score > 1.5, false)::INT
+     + coalesce(e.is_anomaly, false)::INT + coalesce(s.is_anomaly, false)::INT) AS n_votes
+  FROM numbered n
+  JOIN zscore_flags z USING (series_id, t)
+  JOIN iqr_flags i USING (series_id, t)
+  JOIN ma_flags m USING (series_id, t)
+  JOIN knn k USING (series_id, t)
+  JOIN ema_flags e USING (series_id, t)
+  JOIN sliding_flags s USING (series_id, t)
+)
+SELECT series_id, t, n_votes, 2 * n_votes >= 6 AS is_anomaly FROM votes
+"""

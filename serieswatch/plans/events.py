@@ -41,7 +41,8 @@ WITH ev AS (
 ),
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY event_type
-                               ORDER BY ts, event_id, user_id, value, props NULLS FIRST) - 1 AS t
+                               ORDER BY ts NULLS FIRST, event_id NULLS FIRST, user_id NULLS FIRST,
+                                        value NULLS FIRST, props NULLS FIRST) - 1 AS t
   FROM ev
 ),
 sliding AS (
