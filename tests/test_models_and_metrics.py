@@ -109,12 +109,12 @@ def _brute_depths(x_train, x, sid, seed=42, n_trees=100):
 
 def test_forest_cases(spark):
     o = series(spark, [0.0, 1.0])
-    nodes = FO.fit_forest(o.frame)
+    nodes = FO.fit_forest(o.frame, packed=True)
     s = FO.score_points(o, nodes).orderBy("t").collect()
     assert [r.total_path for r in s] == [100, 100]
     assert s[0].score == pytest.approx(0.5)
     o2 = series(spark, [0.0, 0.0, 1.0, 1.0])
-    s2 = FO.score_points(o2, FO.fit_forest(o2.frame)).collect()
+    s2 = FO.score_points(o2, FO.fit_forest(o2.frame, packed=True)).collect()
     assert all(r.total_path == 100 for r in s2)
     assert s2[0].score == pytest.approx(2 ** -0.5)
 
@@ -123,7 +123,7 @@ def test_forest_matches_brute_force(spark):
     rnd = np.random.default_rng(11)
     x = list(np.round(rnd.normal(50, 10, 60), 1)) + [50.0, 50.0, 200.0, -30.0]
     o = series(spark, x, sid=7)
-    nodes = FO.fit_forest(o.frame.where("t < 40"))
+    nodes = FO.fit_forest(o.frame.where("t < 40"), packed=True)
     got = [r.total_path for r in FO.path_lengths(o, nodes).orderBy("t").collect()]
     want, _ = _brute_depths(x[:40], x, 7)
     assert got == want
