@@ -145,10 +145,12 @@ def number_rows(
     if dedup_on:
         staged = staged.dropDuplicates([*keys, PART, *dedup_on])
     local = Window.partitionBy(*keys, PART).orderBy(*order)
-    staged = staged.withColumn("_rn", F.row_number().over(local))
+    # Checkpointed once: the part sizes and the rows both read this copy,
+    # so the input is scanned and shuffled only once.
+    staged = checkpoint(staged.withColumn("_rn", F.row_number().over(local)))
     sizes = staged.groupBy(*keys, PART).agg(F.max("_rn").cast("long").alias(CNT))
     before = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.withColumn(OFF, F.coalesce(F.sum(CNT).over(before), F.lit(0)).cast("long"))
+    parts = checkpoint(sizes.withColumn(OFF, F.coalesce(F.sum(CNT).over(before), F.lit(0)).cast("long")))
     frame = (
         staged.join(parts.select(*keys, PART, OFF), [*keys, PART])
         .withColumn(pos, (F.col(OFF) + F.col("_rn") - 1).cast("long"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from serieswatch.operators.ordering import DEFAULT_BLOCK_ROWS, Ordered, materialize
+from serieswatch.operators.ordering import DEFAULT_BLOCK_ROWS, Ordered
 from serieswatch.sources.readings import distinct_labels, valid_ordered
 from serieswatch.sources.tables import read_table
 
@@ -14,9 +14,9 @@ SERIES_OUT = ["series_id", "t", "ts", "value", "score", "is_anomaly"]
 def load_valid(
     spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> Ordered:
-    """The valid readings of ``data_dir``, numbered per series and checkpointed
-    as the clean series table every detector reads."""
-    return materialize(valid_ordered(
+    """The valid readings of ``data_dir``, numbered per series; the numbered
+    rows are checkpointed as the clean series table every detector reads."""
+    return (valid_ordered(
         read_table(spark, data_dir, "readings"),
         read_table(spark, data_dir, "metric_series"),
         read_table(spark, data_dir, "metric_kinds"),
