@@ -202,3 +202,18 @@ MAJORITY_VOTE_SQL = "WITH RECURSIVE" + VALID_SERIES.replace("WITH", "", 1) + ZSC
 )
 SELECT series_id, t, n_votes, 2 * n_votes >= 6 AS is_anomaly FROM votes
 """
+
+ANOMALY_COUNTS_SQL = "WITH RECURSIVE" + VALID_SERIES.replace("WITH", "", 1) + ZSCORE_SCORES + \
+    IQR_FENCE_VALUES + MOVING_AVERAGE_VALUES + SLIDING_ZSCORE_SCORES + EMA_VALUES + KNN_VALUES + """
+, flags AS (
+  SELECT n.series_id, 'zscore' AS detector, coalesce(z.is_anomaly, false) AS f
+  FROM numbered n JOIN zscore_flags z USING (series_id, t)
+  UNION ALL SELECT series_id, 'iqr', coalesce(is_anomaly, false) FROM iqr_flags
+  UNION ALL SELECT series_id, 'moving_average', coalesce(is_anomaly, false) FROM ma_flags
+  UNION ALL SELECT series_id, 'knn', coalesce(score > 1.5, false) FROM knn
+  UNION ALL SELECT series_id, 'ema', coalesce(is_anomaly, false) FROM ema_flags
+  UNION ALL SELECT series_id, 'sliding_zscore', coalesce(is_anomaly, false) FROM sliding_flags
+)
+SELECT series_id, detector, count(*)::BIGINT AS n_points, count(*) FILTER (WHERE f)::BIGINT AS n_flagged
+FROM flags GROUP BY series_id, detector
+"""

@@ -38,6 +38,7 @@ CASES = [
     (det.detect_sliding_zscore, det_sql.DETECT_SLIDING_ZSCORE_SQL, ["series_id", "t"]),
     (det.recent_window, det_sql.RECENT_WINDOW_SQL, ["series_id", "t"]),
     (det.majority_vote_job, det_sql.MAJORITY_VOTE_SQL, ["series_id", "t"]),
+    (det.anomaly_counts, det_sql.ANOMALY_COUNTS_SQL, ["series_id", "detector"]),
     (ev.roc_auc, ev_sql.ROC_AUC_SQL, ["series_id"]),
     (ev.pr_curve, ev_sql.PR_CURVE_SQL, ["series_id", "threshold"]),
     (ev.best_f1_threshold, ev_sql.BEST_F1_THRESHOLD_SQL, ["series_id"]),
