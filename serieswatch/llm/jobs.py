@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieswatch.llm import bpe, hamming, hnsw, mixing, near_duplicates, personal_data, quality, token_files, toxicity
+from serieswatch.llm import bpe, hamming, hnsw, mixing, near_duplicates, personal_data, quality
+from serieswatch.llm import repeated_passages, token_files, toxicity
 from serieswatch.llm.store import fresh_path
 
 
@@ -71,3 +72,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_binary_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest sign codes of embeddings for every twentieth one."""
     return hamming.nearest_by_hamming(hamming.sign_codes(_table(spark, data_dir, "embeddings")))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps when repeated passages of 400 bytes go."""
+    return repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents")).drop("kept")
