@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieswatch.llm.hashing import U64, word_hashes
-from serieswatch.llm.labelled import held_out, logistic, training_rows
+from serieswatch.llm.labelled import held_out, logistic, training_labels
 
 WORD_FEATURES = 1 << 16
 FORM_FEATURES = 13
@@ -97,8 +97,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
     Held-out documents are never used.  Without labelled texts every score is 0.5.
     """
-    picked = training_rows(docs.select("doc_id", "text"), labels, "quality")
-    chosen = picked.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    chosen = training_labels(labels, "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -106,7 +105,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "number": number, "value": value})
 
     schema = "doc_id BIGINT, label INT, number ARRAY<INT>, value ARRAY<FLOAT>"
-    rows = picked.join(F.broadcast(chosen), "doc_id").mapInPandas(run, schema).toArrow().to_pandas().sort_values("doc_id", kind="stable")
+    picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = picked.mapInPandas(run, schema).toArrow().to_pandas().sort_values("doc_id", kind="stable")
     model = FactorisationMachine()
     if len(rows):
         model.fit(list(zip(rows["number"], rows["value"])), rows["label"].to_numpy())
