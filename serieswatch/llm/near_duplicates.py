@@ -4,9 +4,8 @@ Texts that are equal form one class at once, and one of them stands for all.
 The others get a signature whose bands put similar texts into common buckets.
 Inside a bucket nobody is paired with everybody.  A few leaders are compared
 with the rest, which joins a group of copies at once.  A large bucket that still
-holds several classes is cut into finer ones by a further band that its members
-share, until every bucket is small enough for its leaders to settle it.  Each
-pair is first judged by its signatures; what may be similar is settled by the
+holds several classes is cut once more, by every further band that its members
+share, and the finer buckets get leaders of their own.  Each pair is first judged by its signatures; what may be similar is settled by the
 exact overlap of the shingle counts of both whole texts.
 """
 
@@ -29,6 +28,10 @@ from serieswatch.llm.store import saved
 BANDS, BAND_ROWS = 32, 4
 BLOCK_CHARS = 2_000_000
 LEADERS = 8
+# Texts with a common passage crowd into the buckets of its shingles.  Copies among
+# them also share bands of the other shingles, so a pair at 0.8 is missed with a
+# probability of about 1e-3, and one at 0.9 with less than 1e-5.
+LEVELS = 2
 # Registers agree with the probability of the similarity.  Pairs that fall this
 # many standard deviations short of the threshold are not read in full.
 DEVIATIONS = 4.5
@@ -160,7 +163,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
     texts = saved(rows.join(reach.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate_texts")
 
     links, classes = None, None
-    while True:
+    for level in range(LEVELS):
         now = _rooted(members, classes)
         pairs = saved(_led(now).select("a", "b").distinct(), "pairs")
         if pairs.isEmpty():
@@ -170,6 +173,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             classes = saved(components(links), "classes")
+        if level == LEVELS - 1:
+            break
         # Leaders have settled the small buckets; the others are cut by one more band.
         left = _rooted(members.where(F.col("size") > LEADERS + 1), classes)
         finer = left.join(signed.select("id", "bands"), "id").select("id", "last", "bucket", F.posexplode("bands").alias("next", "band"))

@@ -28,7 +28,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 NUMBER = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9])+")
-ADDRESS = re.compile(r"[^\s@]{1,64}@[^\s@]{1,255}")
+ADDRESS = re.compile(r"""[^\s@,;<>()"']{1,64}@[^\s@,;<>()"']{1,255}""")
 ALIKE_DIGITS = 7
 SHAPES = 4096
 # Log-weights of the field: a pattern's own label, like mentions, neighbours.
