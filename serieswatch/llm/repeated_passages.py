@@ -27,8 +27,9 @@ from serieswatch.llm.hashing import BYTE_CODES, U64, mix, powers, sliding_min
 from serieswatch.llm.store import saved
 
 ANCHOR_BYTES = 32
-INDEX_BYTES = 1_500_000
-GROUP_BYTES = 8_000_000
+# An index takes some 150 times its text in memory, so groups of up to 1.5 MB stay small.
+INDEX_BYTES = 500_000
+GROUP_BYTES = 1_500_000
 PLACE_MASK = 0xFFFFFF
 PART_WINDOWS = 1 << 22
 SEPARATOR = 256
@@ -142,8 +143,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, group_bytes: in
     whole = parts.join(kinds.where("n > 1").select("anchor", "content", "windows"), ["anchor", "content", "windows"], "left_semi")
     covered = whole.select("text_key", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
 
-    # One copy of each different stretch of a shared anchor goes to the index.
-    shared = kinds.groupBy("anchor").agg(F.count("*").alias("m")).where("m > 1").select("anchor")
+    # One copy of each different stretch of a shared anchor goes to the index, unless all repeat as they are.
+    shared = kinds.groupBy("anchor").agg(F.count("*").alias("m"), F.min("n").alias("least")).where("m > 1 AND least = 1").select("anchor")
     wanted = kinds.join(shared, "anchor", "left_semi").select("anchor", "windows", "n", "first.*")
     texts = rows.dropDuplicates(["text_key"]).select("text_key", "data")
     pieces = texts.join(wanted, "text_key").select(

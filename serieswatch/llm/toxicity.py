@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from serieswatch.llm.hashing import MULTIPLIER, U64, WORD_BYTE, mix, span_hashes
 from serieswatch.llm.labelled import held_out, logistic, training_rows
 from serieswatch.llm.lookup import HashTable
+from serieswatch.llm.store import saved
 
 # Bytes of a gram: the predicted one and its longest context.
 ORDER = 6
@@ -221,12 +222,12 @@ def _statistics(rows: DataFrame, model: ToxicityModel, columns: str) -> DataFram
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from all labelled documents that are not held out.
 
-    Four fifths of them, each text once, give the counts.  The rest, up to
+    Four fifths of them give the counts.  The rest, up to
     ``CALIBRATION_ROWS``, give the weights.  Without labelled texts every score
     is 0.5.
     """
     rows = training_rows(docs, labels, "toxic").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(5)))
-    grams = count_grams(rows.where("part > 0"))
+    grams = saved(count_grams(rows.where("part > 0")), "grams")
     found = _slot_counts(grams).toArrow().to_pandas()
     counts = np.zeros(SLOTS, np.float32)
     counts[found["slot"].to_numpy(np.int64)] = found["n"]
