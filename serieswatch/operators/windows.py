@@ -74,7 +74,8 @@ def expanding_zscore(
     Within a part this is a growing window (Welford updates inside Spark).
     Parts before it contribute their ``(n, mean, m2)`` through a running sum
     of sums shifted by the series mean, which keeps the variance exact to
-    rounding (Chan, Golub and LeVeque 1983).
+    rounding (Chan, Golub and LeVeque 1983).  Whether the deviation is 0 is
+    told by the smallest and largest value so far, which no rounding touches.
     """
     keys, pos = o.keys, o.pos
     masked = F.when(F.col(pos) >= start, F.col(col))
@@ -85,12 +86,16 @@ def expanding_zscore(
         F.count("_x").over(grow).alias("_ln"),
         F.avg("_x").over(grow).alias("_lmean"),
         (F.var_pop("_x").over(grow) * F.count("_x").over(grow)).alias("_lm2"),
+        F.min("_x").over(grow).alias("_llow"),
+        F.max("_x").over(grow).alias("_lhigh"),
     )
     # Totals of every part, then prefix totals of the parts before each one.
     tot = df.groupBy(*keys, PART).agg(
         F.count("_x").alias("_pn"),
         F.avg("_x").alias("_pmean"),
         (F.var_pop("_x") * F.count("_x")).alias("_pm2"),
+        F.min("_x").alias("_plow"),
+        F.max("_x").alias("_phigh"),
     )
     series = Window.partitionBy(*keys)
     tot = tot.withColumn(
@@ -108,6 +113,8 @@ def expanding_zscore(
         F.col("_pn").alias("_n1"),
         (F.col("_pn") * d).alias("_s1"),
         (F.coalesce(F.col("_pm2"), F.lit(0.0)) + F.col("_pn") * d * d).alias("_s2"),
+        "_plow",
+        "_phigh",
     )
     prior = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     pref = tot.select(
@@ -117,6 +124,8 @@ def expanding_zscore(
         F.coalesce(F.sum("_n1").over(prior), F.lit(0)).alias("_qn"),
         F.coalesce(F.sum("_s1").over(prior), F.lit(0.0)).alias("_qs1"),
         F.coalesce(F.sum("_s2").over(prior), F.lit(0.0)).alias("_qs2"),
+        F.min("_plow").over(prior).alias("_qlow"),
+        F.max("_phigh").over(prior).alias("_qhigh"),
     ).where(F.col("_qn") > 0)
     df = df.join(pref, [*keys, PART], "left")
     qn = F.coalesce(F.col("_qn"), F.lit(0)).cast("double")
@@ -132,9 +141,10 @@ def expanding_zscore(
         .otherwise(qm2 + F.col("_lm2") + delta * delta * qn * ln / n)
     )
     std = F.sqrt(F.greatest(comb_m2, F.lit(0.0)) / n)
-    z = F.when(F.col(pos) >= start, safe_div(F.col(col) - comb_mean, std))
+    varied = F.least("_llow", "_qlow") < F.greatest("_lhigh", "_qhigh")
+    z = F.when((F.col(pos) >= start) & varied, safe_div(F.col(col) - comb_mean, std))
     df = df.withColumn(out, z).drop(
-        "_x", "_ln", "_lmean", "_lm2", "_qn", "_qs1", "_qs2", "_c"
+        "_x", "_ln", "_lmean", "_lm2", "_llow", "_lhigh", "_qn", "_qs1", "_qs2", "_qlow", "_qhigh", "_c"
     )
     return Ordered(df, o.parts, keys, pos, o.hot)
 

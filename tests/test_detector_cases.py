@@ -109,3 +109,10 @@ def test_blocked_equals_unblocked(spark):
     for a, b in zip(*results):
         for x, y in zip(a, b):
             assert (x is None and y is None) or x == pytest.approx(y, rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("block_rows", [37, 1_000_000])
+def test_expanding_zscore_of_a_constant_is_null(spark, block_rows):
+    o = series(spark, [0.1] * 400, block_rows=block_rows)
+    scored = W.expanding_zscore(o, "value", start=0).frame
+    assert scored.count() == 400 and scored.where("z IS NOT NULL").count() == 0
