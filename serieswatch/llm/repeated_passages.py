@@ -177,6 +177,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, group_bytes: in
             result.insert(0, "doc_id", batch["doc_id"].array)
             yield result
 
-    spans = covered.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # Every copy of a text reports the same spans, so each counts once.
+    spans = covered.distinct().groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, kept_sha256 STRING, kept BINARY"
     return rows.join(spans, "text_key", "left").select("doc_id", "data", "spans").mapInPandas(cut, schema)
