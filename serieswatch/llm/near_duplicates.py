@@ -5,8 +5,9 @@ The others get a signature whose bands put similar texts into common buckets.
 Inside a bucket nobody is paired with everybody.  A few leaders are compared
 with the rest, which joins a group of copies at once.  A large bucket that still
 holds several classes is cut once more, by every further band that its members
-share, and the finer buckets get leaders of their own.  Each pair is first judged by its signatures; what may be similar is settled by the
-exact overlap of the shingle counts of both whole texts.
+share, and the finer buckets get leaders of their own.  Each pair is first judged
+by its signatures; what may be similar is settled by the exact overlap of the
+shingle counts of both whole texts.
 """
 
 from __future__ import annotations
@@ -111,19 +112,19 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) ->
     return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInPandas(run, "a BIGINT, b BIGINT")
 
 
-def _shared(members: DataFrame) -> DataFrame:
-    """Members of the buckets that hold two texts or more, with the ``size`` of the bucket."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return members.join(sizes, "bucket")
-
-
 def _rooted(members: DataFrame, classes: DataFrame | None) -> DataFrame:
-    """Members of the buckets that still hold several classes, each with its class ``root``."""
+    """Members with the class ``root`` that they belong to by now."""
+    own = members.withColumn("root", F.col("id"))
     if classes is None:
-        return members.withColumn("root", F.col("id"))
-    own = members.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    apart = own.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return own.join(apart, "bucket", "left_semi")
+        return own
+    found = own.drop("root").join(classes.withColumnRenamed("node", "id"), "id", "left")
+    return found.withColumn("root", F.coalesce("root", "id"))
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several classes, with the ``size`` of the bucket."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+    return members.drop("size").join(sizes.where("low < high").select("bucket", "size"), "bucket")
 
 
 def _led(members: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
     marked = saved(_signed(keyed.select("id", "text_key", "text"), shingle_words), "signatures")
     equal = marked.groupBy("text_key").agg(F.min("id").alias("id"))
     first = marked.join(equal, ["text_key", "id"], "left_semi").dropDuplicates(["id"])
-    members = _shared(first.select("id", F.posexplode("bands").alias("last", "bucket")))
+    members = _mixed(_rooted(first.select("id", F.posexplode("bands").alias("last", "bucket")), None))
     reach = members.groupBy("id").agg(F.sum("size").alias("reach"))
     members = saved(members.join(reach, "id"), "buckets")
     signed = saved(first.drop("text_key").join(reach.select("id"), "id", "left_semi"), "candidates")
@@ -164,8 +165,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
 
     links, classes = None, None
     for level in range(LEVELS):
-        now = _rooted(members, classes)
-        pairs = saved(_led(now).select("a", "b").distinct(), "pairs")
+        pairs = saved(_led(members).select("a", "b").distinct(), "pairs")
         if pairs.isEmpty():
             break
         likely = _likely(pairs, signed, threshold)
@@ -176,11 +176,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
         if level == LEVELS - 1:
             break
         # Leaders have settled the small buckets; the others are cut by one more band.
-        left = _rooted(members.where(F.col("size") > LEADERS + 1), classes)
-        finer = left.join(signed.select("id", "bands"), "id").select("id", "last", "bucket", F.posexplode("bands").alias("next", "band"))
-        finer = finer.where("next > last").select("id", F.col("next").alias("last"), F.xxhash64("bucket", "band").alias("bucket"))
+        left = _mixed(_rooted(members.where(F.col("size") > LEADERS + 1), classes))
+        finer = left.join(signed.select("id", "bands"), "id").select("id", "root", "last", "bucket", F.posexplode("bands").alias("next", "band"))
+        finer = finer.where("next > last").select("id", "root", F.col("next").alias("last"), F.xxhash64("bucket", "band").alias("bucket"))
         # Chance decides who leads from here on, so that other texts get their turn.
-        members = saved(_shared(finer).withColumn("reach", F.xxhash64("bucket", "id")), "buckets")
+        members = saved(_mixed(finer).withColumn("reach", F.xxhash64("bucket", "id")), "buckets")
 
     stands = marked.select(F.col("id").alias("doc_id"), "text_key").join(equal, "text_key")
     if classes is not None:
