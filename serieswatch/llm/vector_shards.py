@@ -64,6 +64,8 @@ def to_shards(points: DataFrame, key: str, k: int, build: Callable[[pd.DataFrame
         return pd.DataFrame({"shard": group["shard"].iloc[:1], "block": [-1], "data": [build(group)]})
 
     dealt = distinct.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(shards)).cast("int"))
+    # A stated number of partitions keeps small shards from being merged into one task.
+    dealt = dealt.repartition(4 * shards, "shard")
     return saved(dealt.groupBy("shard").applyInPandas(run, "shard INT, block INT, data BINARY"), "shards"), shards
 
 
