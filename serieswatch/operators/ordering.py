@@ -12,9 +12,8 @@ all rows.  This module numbers rows and evaluates windows over *parts*:
   gives the local position; a small table of part sizes gives each part its
   offset, so ``t = offset + local - 1`` is the exact dense position.
 * Window operators that look ``before`` rows back or ``after`` rows ahead get
-  *halo* copies of the neighbouring rows of adjacent parts.  Only the halo is
-  shuffled; the union keeps the ``(keys, part)`` partitioning, so the windows
-  run with no further exchange.
+  *halo* copies of the neighbouring rows of adjacent parts.  Rows and halo are
+  then shuffled by ``(keys, part)`` for the windows.
 
 The results never depend on how the parts are cut; ``block_rows`` only
 balances the work.  Key columns must be non-null.
@@ -165,8 +164,8 @@ def materialize(o: Ordered) -> Ordered:
 
     Cuts the lineage, so later operators that read the rows several times do
     not repeat the numbering, and a lost executor recovers from the written
-    copy.  The checkpoint keeps the ``(keys, part)`` partitioning, so windows
-    over parts run with no further exchange.
+    copy.  Rows read back have no known partitioning, so the next window
+    shuffles them once.
     """
     frame = checkpoint(o.frame)
     parts = frame.groupBy(*o.keys, PART).agg(
