@@ -2,21 +2,24 @@
 
 Texts that are equal form one class at once, and one of them stands for all.
 The others get a signature whose bands put similar texts into common buckets.
-Inside a bucket nobody is paired with everybody.  A few leaders are compared
-with the rest, which joins a group of copies at once.  A large bucket that still
-holds several classes is cut once more, by every further band that its members
-share, and the finer buckets get leaders of their own.  Each pair is first judged
-by its signatures; what may be similar is settled by the exact overlap of the
-shingle counts of both whole texts.
+Inside a bucket nobody is paired with everybody.  One leader is compared with the
+rest, which joins a group of copies at once.  Only buckets that still hold several
+classes are looked at again: small ones get more leaders, and large ones are cut
+once more, by every further band that their members share.
+
+Every text has a sketch, a few bits per register of its signature and the number of
+its shingles, so that the join with the leaders gives only pairs that may be similar.
+These are settled by the exact overlap of the shingle counts of both whole texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieswatch.llm.bagminhash import signatures
@@ -33,8 +36,10 @@ LEADERS = 8
 # them also share bands of the other shingles, so a pair at 0.8 is missed with a
 # probability of about 1e-3, and one at 0.9 with less than 1e-5.
 LEVELS = 2
-# Registers agree with the probability of the similarity.  Pairs that fall this
-# many standard deviations short of the threshold are not read in full.
+# Registers differ with the probability of the distance, and most of those that do
+# also differ in some of these bits.  Pairs that differ in more registers than the
+# threshold allows, by this many standard deviations, are not read in full.
+SKETCH_BITS = 2
 DEVIATIONS = 4.5
 
 
@@ -51,7 +56,7 @@ def overlap(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarra
 
 
 def _sign(texts: list[str | None], size: int) -> Iterator[tuple[np.ndarray, bytes]]:
-    """Band hashes and one byte per register of each text; no bands for a text without words."""
+    """Band hashes and sketch of each text; no bands for a text without words."""
     at = 0
     while at < len(texts):
         bags, chars, start = [], 0, at
@@ -66,8 +71,11 @@ def _sign(texts: list[str | None], size: int) -> Iterator[tuple[np.ndarray, byte
         code = np.broadcast_to(np.arange(BANDS, dtype=U64), rows.shape[:2])
         for i in range(BAND_ROWS):
             code = mix(code * U64(MULTIPLIER) + rows[:, :, i])
-        for bands, sketch, (words, _) in zip(code.view(np.int64), signs.astype(np.uint8), bags):
-            yield (bands if len(words) else bands[:0]), sketch.tobytes()
+        # The low bits of a register only say which one it is.
+        mixed = mix(signs)
+        sketches = np.hstack([np.packbits(mixed >> U64(i) & U64(1) > 0, axis=1).view(np.int64) for i in range(SKETCH_BITS)])
+        for bands, sketch, (words, counts) in zip(code.view(np.int64), sketches, bags):
+            yield (bands if len(words) else bands[:0]), np.append(sketch, counts.sum())
 
 
 def _signed(docs: DataFrame, size: int) -> DataFrame:
@@ -76,22 +84,18 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
             bands, sketches = zip(*_sign(batch["text"].tolist(), size))
             yield pd.DataFrame({"id": batch["id"], "text_key": batch["text_key"], "bands": bands, "sketch": sketches})
 
-    return docs.mapInPandas(run, "id BIGINT, text_key BINARY, bands ARRAY<BIGINT>, sketch BINARY")
+    return docs.mapInPandas(run, "id BIGINT, text_key BINARY, bands ARRAY<BIGINT>, sketch ARRAY<BIGINT>")
 
 
-def _likely(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose signatures allow a similarity of ``threshold``."""
-    registers = BANDS * BAND_ROWS
-    least = registers * threshold - DEVIATIONS * (registers * threshold * (1 - threshold)) ** 0.5
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, registers) for c in ("one", "two"))
-            yield batch.loc[(one == two).sum(axis=1) >= least, ["a", "b"]]
-
-    one = signed.select(F.col("id").alias("a"), F.col("sketch").alias("one"))
-    two = signed.select(F.col("id").alias("b"), F.col("sketch").alias("two"))
-    return pairs.join(one, "a").join(two, "b").mapInPandas(run, "a BIGINT, b BIGINT")
+def _may_match(threshold: float) -> Column:
+    """Whether the columns ``sketch`` and ``sketch_b`` allow a similarity of ``threshold``."""
+    registers, share = BANDS * BAND_ROWS, (1 - threshold) * (1 - 0.5**SKETCH_BITS)
+    most = registers * share + DEVIATIONS * (registers * share * (1 - share)) ** 0.5
+    words = registers // 64
+    differ = [F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i]) for i in range(SKETCH_BITS * words)]
+    close = sum(F.bit_count(reduce(Column.bitwiseOR, differ[i::words])) for i in range(words)) <= most
+    sizes = F.col("sketch")[len(differ)], F.col("sketch_b")[len(differ)]
+    return close & (F.least(*sizes) >= threshold * F.greatest(*sizes))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -127,17 +131,20 @@ def _mixed(members: DataFrame) -> DataFrame:
     return members.drop("size").join(sizes.where("low < high").select("bucket", "size"), "bucket")
 
 
-def _led(members: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of each text with the leaders ``b`` of its buckets.
+def _led(members: DataFrame, signed: DataFrame, threshold: float, leaders: int) -> DataFrame:
+    """Pairs ``(a, b)`` of each text with those leaders ``b`` of its buckets that may be similar.
 
-    Up to ``LEADERS`` + 1 texts are settled by all their leaders; a larger
-    bucket has one.
+    A bucket of up to ``leaders`` + 1 texts has ``leaders``, which settles all of
+    its pairs; a larger one has a single leader.
     """
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "id"))
-    ahead = members.withColumn("rank", rank).where(F.col("rank") <= LEADERS)
-    ahead = ahead.where(f"rank = 1 OR size <= {LEADERS + 1}")
-    ahead = ahead.select("bucket", F.col("id").alias("b"), F.col("root").alias("root_b"))
-    return members.join(ahead, "bucket").where("root <> root_b").select(F.col("id").alias("a"), "b")
+    ahead = members.withColumn("rank", rank).where(F.col("rank") <= leaders)
+    ahead = ahead.where(f"rank = 1 OR size <= {leaders + 1}")
+    sketches = signed.select("id", "sketch")
+    ahead = ahead.join(sketches, "id").select("bucket", F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("sketch").alias("sketch_b"))
+    led = members.select("id", "bucket", "root").join(sketches, "id").join(ahead, "bucket").where((F.col("root") != F.col("root_b")) & _may_match(threshold))
+    pair = led.select(F.col("id").alias("a"), "b", F.least("id", "b").alias("low"), F.greatest("id", "b").alias("high"))
+    return pair.dropDuplicates(["low", "high"]).select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -157,30 +164,28 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
     marked = saved(_signed(keyed.select("id", "text_key", "text"), shingle_words), "signatures")
     equal = marked.groupBy("text_key").agg(F.min("id").alias("id"))
     first = marked.join(equal, ["text_key", "id"], "left_semi").dropDuplicates(["id"])
-    members = _mixed(_rooted(first.select("id", F.posexplode("bands").alias("last", "bucket")), None))
+    members = saved(_mixed(_rooted(first.select("id", F.posexplode("bands").alias("last", "bucket")), None)), "buckets")
     reach = members.groupBy("id").agg(F.sum("size").alias("reach"))
-    members = saved(members.join(reach, "id"), "buckets")
-    signed = saved(first.drop("text_key").join(reach.select("id"), "id", "left_semi"), "candidates")
-    texts = saved(rows.join(reach.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate_texts")
+    signed = saved(first.select("id", "bands", "sketch").join(reach, "id"), "candidates")
+    members = members.join(signed.select("id", "reach"), "id")
+    texts = saved(rows.join(signed.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate_texts")
 
     links, classes = None, None
     for level in range(LEVELS):
-        pairs = saved(_led(members).select("a", "b").distinct(), "pairs")
-        if pairs.isEmpty():
-            break
-        likely = _likely(pairs, signed, threshold)
-        found = saved(_similar(likely, texts, shingle_words, threshold), "similar")
+        pairs = saved(_led(members, signed, threshold, LEADERS if level else 1), "pairs")
+        found = saved(_similar(pairs, texts, shingle_words, threshold), "similar")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             classes = saved(components(links), "classes")
         if level == LEVELS - 1:
             break
-        # Leaders have settled the small buckets; the others are cut by one more band.
-        left = _mixed(_rooted(members.where(F.col("size") > LEADERS + 1), classes))
-        finer = left.join(signed.select("id", "bands"), "id").select("id", "root", "last", "bucket", F.posexplode("bands").alias("next", "band"))
-        finer = finer.where("next > last").select("id", "root", F.col("next").alias("last"), F.xxhash64("bucket", "band").alias("bucket"))
+        left = saved(_mixed(_rooted(members, classes)), "mixed_buckets")
+        small = left.where(F.col("size") <= LEADERS + 1).drop("size", "reach")
+        finer = left.where(F.col("size") > LEADERS + 1).join(signed.select("id", "bands"), "id")
+        finer = finer.select("id", "root", "last", "bucket", F.posexplode("bands").alias("next", "band")).where("next > last")
+        finer = finer.select("id", "root", F.col("next").alias("last"), F.xxhash64("bucket", "band").alias("bucket"))
         # Chance decides who leads from here on, so that other texts get their turn.
-        members = saved(_mixed(finer).withColumn("reach", F.xxhash64("bucket", "id")), "buckets")
+        members = saved(_mixed(small.unionByName(finer)).withColumn("reach", F.xxhash64("bucket", "id")), "buckets")
 
     stands = marked.select(F.col("id").alias("doc_id"), "text_key").join(equal, "text_key")
     if classes is not None:

@@ -94,6 +94,15 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(agree) - np.minimum(one, two).sum() / np.maximum(one, two).sum()) < 0.03
 
 
+def test_sketches_tell_similar_from_other_texts(spark):
+    one = words(5, 400)
+    near = [*one[:390], *words(6, 10)]
+    half = [*one[:200], *words(7, 200)]
+    sketches = [s.tolist() for _, s in near_duplicates._sign([" ".join(t) for t in (one, near, half, words(8, 400), one[:300])], 5)]
+    rows = spark.createDataFrame([(sketches[0], s) for s in sketches], "sketch ARRAY<BIGINT>, sketch_b ARRAY<BIGINT>")
+    assert [r[0] for r in rows.select(near_duplicates._may_match(0.8)).collect()] == [True, True, False, False, False]
+
+
 def test_near_duplicates(docs, nothing):
     found = near_duplicates.near_duplicate_classes(docs).collect()
     classes = {r.doc_id: r.class_id for r in found}
