@@ -1,10 +1,10 @@
 """A persistent alerts table kept in step with the latest detector run.
 
-The table lives in a folder of immutable versions plus a one-line pointer to
-the current one.  A run merges the new alerts with the current version by
+The table lives in a folder of immutable versions plus a numbered list of them,
+which only grows; the last one listed is current.  A run merges the new alerts with the current version by
 ``(series_id, reading_id)``: new alerts are inserted, changed ones updated and
 withdrawn ones removed, and the result is written as the next version before
-the pointer moves.  A run that fails midway leaves the previous version in
+it is listed.  A run that fails midway leaves the previous version in
 place; rerunning on the same input gives the same table.
 """
 
@@ -20,18 +20,19 @@ ALERT_KEY = ["series_id", "reading_id"]
 ALERT_COLS = ["series_id", "reading_id", "t", "ts", "value", "score"]
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The folder of the current version, or None before the first run."""
+def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """Number and folder of the current version, or None before the first run."""
     try:
-        rows = spark.read.text(f"{root}/_current").collect()
+        listed = spark.read.schema("number BIGINT, folder STRING").parquet(f"{root}/_versions")
     except AnalysisException:
         return None
-    return f"{root}/{rows[0][0]}" if rows else None
+    last = listed.orderBy(F.desc("number")).first()
+    return (last.number, f"{root}/{last.folder}") if last else None
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame | None:
-    path = current_version(spark, root)
-    return spark.read.parquet(path) if path else None
+    current = current_version(spark, root)
+    return spark.read.parquet(current[1]) if current else None
 
 
 def merge_alerts(current: DataFrame, root: str) -> DataFrame:
@@ -44,9 +45,8 @@ def merge_alerts(current: DataFrame, root: str) -> DataFrame:
     """
     spark = current.sparkSession
     new = current.select(*ALERT_COLS)
-    old = read_alerts(spark, root)
-    if old is None:
-        old = spark.createDataFrame([], new.schema)
+    number, path = current_version(spark, root) or (0, None)
+    old = spark.read.parquet(path) if path else spark.createDataFrame([], new.schema)
     o, n = old.alias("o"), new.alias("n")
     j = o.join(n, ALERT_KEY, "full_outer")
     changed = F.lit(False)
@@ -69,7 +69,6 @@ def merge_alerts(current: DataFrame, root: str) -> DataFrame:
     log.where(F.col("action") != "delete").select(*ALERT_COLS).write.mode("overwrite").parquet(
         f"{root}/{version}"
     )
-    spark.createDataFrame([(version,)], "v STRING").coalesce(1).write.mode("overwrite").text(
-        f"{root}/_current"
-    )
+    listed = spark.createDataFrame([(number + 1, version)], "number BIGINT, folder STRING")
+    listed.coalesce(1).write.mode("append").parquet(f"{root}/_versions")
     return spark.read.parquet(f"{root}/{version}")
