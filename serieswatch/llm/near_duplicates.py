@@ -5,7 +5,8 @@ The others get a signature whose bands put similar texts into common buckets.
 Inside a bucket nobody is paired with everybody.  One leader is compared with the
 rest, which joins a group of copies at once.  Only buckets that still hold several
 classes are looked at again: small ones get more leaders, and large ones are cut
-once more, by every further band that their members share.
+once more, by every further band that their members share.  Where a finer bucket
+still holds several classes, every text is compared with all of the other classes.
 
 Every text has a sketch, a few bits per register of its signature and the number of
 its shingles, so that the join with the leaders gives only pairs that may be similar.
@@ -32,10 +33,8 @@ from serieswatch.llm.store import saved
 BANDS, BAND_ROWS = 32, 4
 BLOCK_CHARS = 2_000_000
 LEADERS = 8
-# Texts with a common passage crowd into the buckets of its shingles.  Copies among
-# them also share bands of the other shingles, so a pair at 0.8 is missed with a
-# probability of about 1e-3, and one at 0.9 with less than 1e-5.
-LEVELS = 2
+# All pairs of a large bucket are formed in parts with about so many leaders each.
+PART_LEADERS = 500
 # Registers differ with the probability of the distance, and most of those that do
 # also differ in some of these bits.  Pairs that differ in more registers than the
 # threshold allows, by this many standard deviations, are not read in full.
@@ -147,6 +146,19 @@ def _led(members: DataFrame, signed: DataFrame, threshold: float, leaders: int)
     return pair.dropDuplicates(["low", "high"]).select("a", "b")
 
 
+def _all_pairs(members: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``(a, b)`` of different classes of a bucket that may be similar."""
+    parts = F.floor(F.col("size") / PART_LEADERS).cast("int")
+    known = members.select("id", "bucket", "root", parts.alias("parts")).join(signed.select("id", "sketch"), "id")
+    ahead = known.select(
+        "bucket", F.pmod(F.xxhash64("id"), F.col("parts") + 1).cast("int").alias("part"),
+        F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("sketch").alias("sketch_b"),
+    )
+    spread = known.withColumn("part", F.explode(F.sequence(F.lit(0), "parts")))
+    pair = spread.join(ahead, ["bucket", "part"]).where((F.col("id") > F.col("b")) & (F.col("root") != F.col("root_b")) & _may_match(threshold))
+    return pair.select(F.col("id").alias("a"), "b").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """``(doc_id, class_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -171,21 +183,26 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
     texts = saved(rows.join(signed.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate_texts")
 
     links, classes = None, None
-    for level in range(LEVELS):
-        pairs = saved(_led(members, signed, threshold, LEADERS if level else 1), "pairs")
-        found = saved(_similar(pairs, texts, shingle_words, threshold), "similar")
+
+    def settle(pairs: DataFrame) -> None:
+        nonlocal links, classes
+        found = saved(_similar(saved(pairs, "pairs"), texts, shingle_words, threshold), "similar")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             classes = saved(components(links), "classes")
-        if level == LEVELS - 1:
-            break
-        left = saved(_mixed(_rooted(members, classes)), "mixed_buckets")
-        small = left.where(F.col("size") <= LEADERS + 1).drop("size", "reach")
-        finer = left.where(F.col("size") > LEADERS + 1).join(signed.select("id", "bands"), "id")
-        finer = finer.select("id", "root", "last", "bucket", F.posexplode("bands").alias("next", "band")).where("next > last")
-        finer = finer.select("id", "root", F.col("next").alias("last"), F.xxhash64("bucket", "band").alias("bucket"))
-        # Chance decides who leads from here on, so that other texts get their turn.
-        members = saved(_mixed(small.unionByName(finer)).withColumn("reach", F.xxhash64("bucket", "id")), "buckets")
+
+    settle(_led(members, signed, threshold, 1))
+    left = saved(_mixed(_rooted(members, classes)), "mixed_buckets")
+    small = left.where(F.col("size") <= LEADERS + 1).drop("size", "reach")
+    finer = left.where(F.col("size") > LEADERS + 1).join(signed.select("id", "bands"), "id")
+    finer = finer.select("id", "root", "last", "bucket", F.posexplode("bands").alias("next", "band")).where("next > last")
+    finer = finer.select("id", "root", F.col("next").alias("last"), F.xxhash64("bucket", "band").alias("bucket"))
+    # Chance decides who leads from here on, so that other texts get their turn.
+    members = saved(_mixed(small.unionByName(finer)).withColumn("reach", F.xxhash64("bucket", "id")), "buckets")
+    settle(_led(members, signed, threshold, LEADERS))
+    # A pair at 0.8 shares fewer than two bands, and so no finer bucket, with a probability of 1e-6.
+    left = saved(_mixed(_rooted(members.where(F.col("size") > LEADERS + 1).drop("reach"), classes)), "mixed_buckets")
+    settle(_all_pairs(left, signed, threshold))
 
     stands = marked.select(F.col("id").alias("doc_id"), "text_key").join(equal, "text_key")
     if classes is not None:

@@ -112,6 +112,18 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+def test_near_copies_inside_a_family_of_forms(spark):
+    # Made-up forms share most of their words; some pairs also share a part of their own words.
+    form, rows = words(20, 85), []
+    for i in range(600):
+        rows.append((i, " ".join([*form, *words(10_000 + i // 2, 5), *words(20_000 + i, 10)])))
+    bags = [near_duplicates.shingle_counts(text, 5) for _, text in rows]
+    pairs = [i for i in range(0, 600, 2) if near_duplicates.overlap(bags[i], bags[i + 1]) >= 0.8]
+    assert len(pairs) == 300 and near_duplicates.overlap(bags[0], bags[2]) < 0.8
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(600)}
+
+
 def test_repeated_starts_by_brute_force():
     rng = np.random.default_rng(0)
     for _ in range(100):
