@@ -32,7 +32,11 @@ ADDRESS = re.compile(r"""[^\s@,;<>()"']{1,64}@[^\s@,;<>()"']{1,255}""")
 ALIKE_DIGITS = 7
 SHAPES = 4096
 # Log-weights of the field: a pattern's own label, like mentions, neighbours.
-OBSERVED, ALIKE, NEIGHBOUR = 12.0, 6.0, 0.2
+# A pattern's label stands, however many other mentions are linked with it.
+OBSERVED, ALIKE, NEIGHBOUR = 1e9, 6.0, 0.2
+# The most that a form speaks against a label, however often the corpus has it
+# without one.  It is less than ALIKE, so that one like match is enough.
+AGAINST = 4.0
 ROUNDS = 12
 Span = tuple[int, int, int]
 
@@ -104,16 +108,18 @@ def field_spans(text: str, found: list[Span], shapes: np.ndarray) -> list[Span]:
     if not found or len(nodes) == len(found):
         return []
     count = np.array([shapes[_shape(text[a:b])] for _, a, b in nodes]) + 0.5
-    own = np.log(count / count.sum(axis=1, keepdims=True))
+    own = np.maximum(np.log(count / count.sum(axis=1, keepdims=True)), -AGAINST)
     for i, (kind, _, _) in enumerate(nodes):
         if kind >= 0:
             own[i, kind + 1] += OBSERVED
-    # Each mention is linked with the one before it and the last one that reads alike.
+    # Each mention is linked with the one before it and one that reads alike: a match, or else the last one.
+    alike = [_likeness(text[a:b]) for _, a, b in nodes]
+    matched = {like: i for i, (like, (kind, _, _)) in enumerate(zip(alike, nodes)) if kind >= 0}
     links, seen = [], {}
-    for i, (_, a, b) in enumerate(nodes):
-        like = _likeness(text[a:b])
-        if like in seen:
-            links.append((seen[like], i, ALIKE))
+    for i, (like, (_, a, _)) in enumerate(zip(alike, nodes)):
+        other = matched.get(like, seen.get(like, i))
+        if other != i:
+            links.append((other, i, ALIKE))
         if i and a - nodes[i - 1][2] <= 2:
             links.append((i - 1, i, NEIGHBOUR))
         seen[like] = i

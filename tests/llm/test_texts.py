@@ -161,6 +161,16 @@ def test_personal_data(spark, docs, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_personal_data_among_many_plain_numbers(spark):
+    # All numbers and addresses are made up for this test.
+    text = "301234567, call +49 (30) 123-4567, again 301234567 or 301234567; bob@x.com, bob@localhost, 9999999999"
+    plain = [(i, "; ".join(f"{7_000_000_000 + 300 * i + j}; u{j}@localhost" for j in range(300))) for i in range(2, 302)]
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text), *plain], "doc_id INT, text STRING")).where("spans <> ''").collect()
+    assert [r.doc_id for r in found] == [1]
+    spans = [text[int(a) : int(b)] for _, a, b in (s.split(":") for s in found[0].spans.split(","))]
+    assert sorted(spans) == ["+49 (30) 123-4567", "301234567", "301234567", "301234567", "bob@localhost", "bob@x.com"]
+
+
 def test_classifiers_on_held_out_texts(spark, docs, nothing):
     # Toxic texts hold an invented insult in changing forms; poor ones repeat a word.
     rows, labels = [], []
