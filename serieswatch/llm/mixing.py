@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieswatch.llm.hashing import U64, word_hashes
+from serieswatch.llm.store import saved
 
 DIMENSIONS = ("source", "lang", "topic")
-OTHER = "(other)"
-# The largest categories of a dimension are raked by themselves, the rest together.
-CATEGORIES = {"source": 2_000, "lang": 50, "topic": 8}
+# Up to so many cells are raked in memory, more of them as a table.
+LOCAL_CELLS = 200_000
 TOPIC_BITS = 3
+POWER = 0.7
 
 
 def with_topics(docs: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def with_topics(docs: DataFrame) -> DataFrame:
     return docs.withColumn("described", describe("text")).select("*", "described.tokens", "described.topic").drop("described")
 
 
-def tempered(shares: pd.Series, power: float = 0.7) -> pd.Series:
+def tempered(shares: pd.Series, power: float = POWER) -> pd.Series:
     """Shares raised to ``power`` and scaled to 1, which lifts the rare and curbs the common."""
     raised = shares.astype(float) ** power
     return raised / raised.sum()
@@ -69,6 +70,37 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, pd.Series], budget: float, r
     return np.divide(weight, have, out=np.ones(len(have)), where=have > 0)
 
 
+def rake_table(cells: DataFrame, targets: Mapping[str, DataFrame], budget: float, rounds: int = 1000) -> DataFrame:
+    """``cells`` with the ``probability`` that ``rake`` gives, for any number of cells and categories.
+
+    ``targets`` has a table of each column's categories and their ``share``.
+    """
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    found = cells.withColumn("weight", F.col("tokens") * F.lit(float(budget)))
+    for _ in range(rounds):
+        found = found.withColumn("before", F.col("weight"))
+        for name, target in targets.items():
+            now = found.groupBy(name).agg(F.sum("weight").alias("now")).join(target, name, "left")
+            factor = F.when(F.col("now") > 0, F.coalesce("share", F.lit(0.0)) * F.lit(float(budget * total)) / F.col("now")).otherwise(1.0)
+            found = found.join(now.select(name, factor.alias("factor")), name).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+        found = saved(found.withColumn("weight", F.least("weight", F.col("tokens").cast("double"))), "raked")
+        if found.where("abs(weight - before) > 1e-9 * before").isEmpty():
+            break
+    share = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(1.0)
+    return found.select(*cells.columns, share.alias("probability"))
+
+
+def _target_table(cells: DataFrame, name: str, given: Mapping[str, float] | None) -> DataFrame:
+    """``(name, share)``: the given shares, or the tempered own ones."""
+    if given:
+        shares = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in given.items()], f"{name} STRING, share DOUBLE")
+    else:
+        shares = cells.groupBy(name).agg(F.sum("tokens").alias("n")).where("n > 0").select(name, (F.col("n") ** POWER).alias("share"))
+    shares = saved(shares, "shares")
+    total = shares.agg(F.sum("share")).first()[0] or 1.0
+    return shares.withColumn("share", F.col("share") / F.lit(total))
+
+
 def mix_sources(
     docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, budget: float = 0.5, seed: int = 0
 ) -> DataFrame:
@@ -84,30 +116,23 @@ def mix_sources(
     """
     own = docs.drop("tokens", "topic", "probability")
     described = with_topics(own)
-    keyed = described
+    keyed, names = described, [f"_{n}" for n in DIMENSIONS]
     for name in DIMENSIONS:
-        # At most CATEGORIES[name] names are sent along, so the list is small.
         keyed = keyed.withColumn(f"_{name}", F.coalesce(F.col(name).cast("string"), F.lit("(null)")))
-    largest = {}
-    sums = keyed.groupBy(*(f"_{n}" for n in DIMENSIONS)).agg(F.sum("tokens").alias("tokens")).persist()
-    cells = sums
-    for name in DIMENSIONS:
-        top = sums.groupBy(f"_{name}").agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), f"_{name}").limit(CATEGORIES[name])
-        largest[name] = [row[0] for row in top.collect()]
-        pooled = F.when(F.col(f"_{name}").isin(largest[name]), F.col(f"_{name}")).otherwise(OTHER)
-        cells, keyed = cells.withColumn(f"_{name}", pooled), keyed.withColumn(f"_{name}", pooled)
-    names = [f"_{n}" for n in DIMENSIONS]
-    found = cells.groupBy(*names).agg(F.sum("tokens").alias("tokens")).toPandas()
-    sums.unpersist()
-    shares = {}
-    for name in DIMENSIONS:
-        given = (targets or {}).get(name)
-        total = found.groupby(f"_{name}")["tokens"].sum()
-        shares[f"_{name}"] = pd.Series(dict(given), dtype=float) / sum(given.values()) if given else tempered(total[total > 0])
-    found["probability"] = rake(found, shares, budget)
-    if found.empty:
-        return described.withColumn("probability", F.lit(1.0))
-    chosen = docs.sparkSession.createDataFrame(found[[*names, "probability"]], ", ".join(f"{n} STRING" for n in names) + ", probability DOUBLE")
+    cells = saved(keyed.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "cells")
+    given = {f"_{name}": (targets or {}).get(name) for name in DIMENSIONS}
+    if cells.count() > LOCAL_CELLS:
+        chosen = rake_table(cells, {name: _target_table(cells, name, wanted) for name, wanted in given.items()}, budget).drop("tokens")
+    else:
+        found = cells.toPandas()
+        if found.empty:
+            return described.withColumn("probability", F.lit(1.0))
+        shares = {}
+        for name, wanted in given.items():
+            total = found.groupby(name)["tokens"].sum()
+            shares[name] = pd.Series(dict(wanted), dtype=float) / sum(wanted.values()) if wanted else tempered(total[total > 0])
+        found["probability"] = rake(found, shares, budget)
+        chosen = docs.sparkSession.createDataFrame(found[[*names, "probability"]], ", ".join(f"{n} STRING" for n in names) + ", probability DOUBLE")
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     drawn = keyed.join(chosen, names).where((F.col("tokens") == 0) | (draw < F.col("probability")))
     return drawn.select(*own.columns, "tokens", "topic", "probability")

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -203,3 +204,22 @@ def test_mixing_meets_target_shares(spark, docs, nothing):
     assert abs(sum(tokens.values()) / 80_000 - 0.5) < 0.03
     assert mixing.mix_sources(docs).columns == [*(c for c in docs.columns if c != "tokens"), "tokens", "topic", "probability"]
     assert mixing.mix_sources(nothing).count() == 0
+
+
+def test_mixing_keeps_the_target_of_every_source(spark):
+    rows = [(i, f"w{i} " * 20, "en", f"s{i}") for i in range(2100)] + [(3000, "rare words", "en", "rare")]
+    many = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    kept = mixing.mix_sources(many, {"source": {"s1": 0.5, "rare": 0.5}}).select("source").collect()
+    assert "rare" in {r.source for r in kept}
+
+
+def test_mixing_gives_the_same_shares_as_a_table(spark):
+    rng = np.random.default_rng(3)
+    cells = pd.DataFrame([(f"s{i}", f"l{j}", int(rng.integers(0, 1000))) for i in range(30) for j in range(3)], columns=["_source", "_lang", "tokens"])
+    table = spark.createDataFrame(cells, "_source STRING, _lang STRING, tokens BIGINT")
+    given = {"_source": None, "_lang": {"l0": 2, "l1": 1}}
+    shares = {"_source": mixing.tempered(cells.groupby("_source")["tokens"].sum()), "_lang": pd.Series({"l0": 2 / 3, "l1": 1 / 3})}
+    expected = cells.assign(probability=mixing.rake(cells, shares, 0.5, rounds=3))
+    found = mixing.rake_table(table, {n: mixing._target_table(table, n, g) for n, g in given.items()}, 0.5, rounds=3).toPandas()
+    both = expected.merge(found, on=["_source", "_lang"])
+    assert len(both) == len(cells) and np.allclose(both["probability_x"], both["probability_y"])
