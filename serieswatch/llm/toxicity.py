@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieswatch.llm.hashing import MULTIPLIER, U64, WORD_BYTE, mix, span_hashes
+from serieswatch.llm.hashing import U64, WORD_BYTE, mix, span_hashes
 from serieswatch.llm.labelled import held_out, logistic, training_rows
 from serieswatch.llm.lookup import HashTable
 from serieswatch.llm.store import saved
@@ -28,8 +28,6 @@ ORDER = 6
 # Taken from each count for the shorter context.  What one text of a class alone
 # has says nothing about the class, so its models discount a whole text.
 SHARED_DISCOUNT, CLASS_DISCOUNT = 0.75, 1.0
-# Counts are kept in hashed slots, so the model has this size for any corpus.
-SLOTS = 1 << 22
 CALIBRATION_ROWS = 20_000
 BLOCK_CHARS = 1_000_000
 WORD_END = 1
@@ -38,8 +36,39 @@ GRAM, FOLLOWED, FOLLOWERS = range(3)
 
 
 def slots(model: int, kind: int, order: int, key: np.ndarray) -> np.ndarray:
-    """Slot of each key in the table of one count."""
-    return (mix(key ^ U64((model * 1000 + kind * 100 + order) * MULTIPLIER % 2**64)) % U64(SLOTS)).astype(np.int64)
+    """Slot of each key in the table of one count; no two counts share one.
+
+    A key has ``ORDER`` bytes, and the name of the count fits into the two above.
+    """
+    return mix(key | U64((model * 100 + kind * 10 + order) << 8 * ORDER)).view(np.int64)
+
+
+class Counts:
+    """The count of each slot, 0 for one without any.
+
+    Slots are sorted and spread evenly, so their first bits tell where to look.
+    """
+
+    def __init__(self, slot: np.ndarray, n: np.ndarray):
+        slot = slot.view(U64)
+        order = np.argsort(slot)
+        self.slots, self.n = slot[order], n[order].astype(np.float32)
+        self.bits = max(1, len(slot).bit_length())
+        sizes = np.bincount((self.slots >> U64(64 - self.bits)).astype(np.int64), minlength=1 << self.bits)
+        self.starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.uint32 if len(slot) < 1 << 32 else np.int64)
+
+    def __getitem__(self, slot: np.ndarray) -> np.ndarray:
+        wanted = slot.view(U64)
+        near = (wanted >> U64(64 - self.bits)).astype(np.int64)
+        at, end = self.starts[near].astype(np.int64), self.starts[near + 1].astype(np.int64)
+        out, left = np.zeros(len(slot)), np.flatnonzero(at < end)
+        while len(left):
+            hit = self.slots[at[left]] == wanted[left]
+            out[left[hit]] = self.n[at[left[hit]]]
+            left = left[~hit]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return out
 
 
 class Words:
@@ -137,9 +166,9 @@ def _slot_counts(grams: DataFrame) -> DataFrame:
 
 
 class ToxicityModel:
-    """Hashed counts, and the weights that turn a text's statistics into a probability."""
+    """Counts of grams, and the weights that turn a text's statistics into a probability."""
 
-    def __init__(self, counts: np.ndarray, weights: np.ndarray):
+    def __init__(self, counts: Counts, weights: np.ndarray):
         self.counts, self.weights = counts, weights
         self.known: HashTable | None = None
 
@@ -151,8 +180,7 @@ class ToxicityModel:
         gram = self.counts[slots(model, GRAM, order, key)]
         context = key >> U64(8)
         followed = np.maximum(self.counts[slots(model, FOLLOWED, order, context)], 1e-9)
-        # A shared slot can make an unseen context look seen; it still leaves room for the shorter one.
-        followers = np.maximum(self.counts[slots(model, FOLLOWERS, order, context)], 1)
+        followers = self.counts[slots(model, FOLLOWERS, order, context)]
         discount = SHARED_DISCOUNT if model == SHARED else CLASS_DISCOUNT
         known = np.maximum(gram - discount, 0) / followed + np.minimum(discount * followers / followed, 1) * lower
         return np.where(followed >= 1, known, lower)
@@ -229,9 +257,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows = training_rows(docs, labels, "toxic").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(5)))
     grams = saved(count_grams(rows.where("part > 0")), "grams")
     found = _slot_counts(grams).toArrow().to_pandas()
-    counts = np.zeros(SLOTS, np.float32)
-    counts[found["slot"].to_numpy(np.int64)] = found["n"]
-    model = ToxicityModel(counts, np.zeros(4))
+    model = ToxicityModel(Counts(found["slot"].to_numpy(np.int64), found["n"].to_numpy(np.float64)), np.zeros(4))
     rest = rows.where("part = 0").select("doc_id", "label", "text")
     sample = _statistics(rest, model, "doc_id BIGINT, label INT").orderBy(F.xxhash64("doc_id")).limit(CALIBRATION_ROWS).toArrow().to_pandas()
     if len(sample):

@@ -195,6 +195,15 @@ def test_classifiers_on_held_out_texts(spark, docs, nothing):
         assert score(nothing, fit(nothing, known.limit(0))).count() == 0
 
 
+def test_every_gram_has_a_count_of_its_own():
+    grams = np.arange(1_000_000, dtype=np.uint64)
+    found = np.concatenate([toxicity.slots(toxicity.TOXIC, kind, order, grams) for kind in (0, 1) for order in (5, 6)])
+    assert len(np.unique(found)) == len(found)
+    counts = toxicity.Counts(found[::2], np.arange(len(found))[::2])
+    assert (counts[found] == np.where(np.arange(len(found)) % 2, 0, np.arange(len(found)))).all()
+    assert (toxicity.Counts(found[:0], found[:0])[found[:9]] == 0).all()
+
+
 def test_mixing_meets_target_shares(spark, docs, nothing):
     rows = [(i, " ".join(words(i, 20)), "en", "big" if i % 4 else "small") for i in range(4000)]
     many = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING")
