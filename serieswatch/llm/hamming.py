@@ -19,22 +19,23 @@ from pyspark.sql import functions as F
 from serieswatch.llm.hashing import U64
 from serieswatch.llm.vector_shards import Found, id_table, nearest_of_shards, pack, to_shards, usable
 
-CODE_BITS = 64
-SEGMENTS, SEGMENT_BITS = 4, 16
+WORD_BITS, SEGMENT_BITS = 64, 16
 
 
 def sign_codes(vectors: DataFrame) -> DataFrame:
     """``(vec_id, code)``: a bit per component, set where it is positive.
 
-    Vectors of more than 64 components give their first 64 bits; shorter ones
-    leave the upper bits unset.
+    A code is a list of as many 64-bit words as the vectors need; the upper bits
+    of the last one are unset.
     """
 
-    @F.pandas_udf("bigint")
+    @F.pandas_udf("array<bigint>")
     def code(values: pd.Series) -> pd.Series:
-        bits = np.stack(values)[:, :CODE_BITS] > 0 if len(values) else np.zeros((0, CODE_BITS), bool)
-        bits = np.pad(bits, ((0, 0), (0, CODE_BITS - bits.shape[1])))
-        return pd.Series(np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel())
+        if not len(values):
+            return pd.Series([], dtype=object)
+        bits = np.stack(values) > 0
+        bits = np.pad(bits, ((0, 0), (0, -bits.shape[1] % WORD_BITS)))
+        return pd.Series(list(np.packbits(bits, axis=1, bitorder="little").view("<i8")))
 
     return usable(vectors).select("vec_id", code("vector").alias("code"))
 
@@ -46,25 +47,26 @@ def flips(radius: int) -> np.ndarray:
 
 
 def _segments(codes: np.ndarray) -> np.ndarray:
-    return codes.astype(np.int64).view(np.uint16).reshape(-1, SEGMENTS).astype(np.int64)
+    return np.ascontiguousarray(codes, np.int64).view(np.uint16).astype(np.int64)
 
 
 def _index(rows: pd.DataFrame) -> bytes:
-    codes = rows["code"].to_numpy(np.int64)
+    codes = np.stack(rows["code"]).astype(np.int64)
     parts = _segments(codes)
     order = np.argsort(parts, axis=0, kind="stable")
-    starts = [np.searchsorted(parts[order[:, s], s], np.arange((1 << SEGMENT_BITS) + 1)) for s in range(SEGMENTS)]
+    starts = [np.searchsorted(parts[order[:, s], s], np.arange((1 << SEGMENT_BITS) + 1)) for s in range(parts.shape[1])]
     return pack(ids=id_table(rows["ids"]), codes=codes, order=order.astype(np.int32), starts=np.array(starts, np.int32))
 
 
-def nearest_codes(shard: dict[str, np.ndarray], query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+def nearest_codes(shard: dict[str, np.ndarray], query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of a shard and their distances, among them surely the ``k`` nearest and all ties."""
-    codes, own = shard["codes"], _segments(np.array([query]))[0]
+    codes, own = shard["codes"], _segments(query[None])[0]
     seen = np.zeros(len(codes), bool)
     rows, distances = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    within = np.zeros(CODE_BITS + 1, np.int64)
+    code_bits = WORD_BITS * len(query)
+    within = np.zeros(code_bits + 1, np.int64)
     for radius in range(SEGMENT_BITS + 1):
-        for segment in range(SEGMENTS):
+        for segment in range(len(own)):
             value = own[segment] ^ flips(radius)
             first, last = shard["starts"][segment][value], shard["starts"][segment][value + 1]
             size = (last - first).astype(np.int64)
@@ -72,12 +74,12 @@ def nearest_codes(shard: dict[str, np.ndarray], query: int, k: int) -> tuple[np.
             found = shard["order"][at, segment]
             found = found[~seen[found]]
             seen[found] = True
-            distance = np.bitwise_count((codes[found] ^ query).view(U64)).astype(np.int64)
+            distance = np.bitwise_count((codes[found] ^ query).view(U64)).sum(axis=1, dtype=np.int64)
             rows.append(found)
             distances.append(distance)
-            within += np.bincount(distance, minlength=CODE_BITS + 1)
+            within += np.bincount(distance, minlength=code_bits + 1)
             # An unseen code differs by more than the radius in the segments done, and by it in the others.
-            covered = SEGMENTS * radius + segment
+            covered = len(own) * radius + segment
             if within[: covered + 1].sum() >= k:
                 return np.concatenate(rows), np.concatenate(distances)
     return np.concatenate(rows), np.concatenate(distances)
@@ -93,10 +95,10 @@ def nearest_by_hamming(codes: DataFrame, k: int = 20, every: int = 20) -> DataFr
 
     def search(shard: dict[str, np.ndarray], queries: np.ndarray) -> Found:
         found = []
-        for i, query in enumerate(queries.tolist()):
+        for i, query in enumerate(queries):
             # One more than k, since the query's own row may be among them.
             rows, distances = nearest_codes(shard, query, k + 1)
-            limit = np.partition(distances, k)[k] if len(distances) > k + 1 else CODE_BITS
+            limit = np.partition(distances, k)[k] if len(distances) > k + 1 else WORD_BITS * len(query)
             near = distances <= limit
             found.append((np.full(near.sum(), i), rows[near], distances[near]))
         query, point, distance = (np.concatenate(x) for x in zip(*found))

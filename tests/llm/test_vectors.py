@@ -48,3 +48,16 @@ def test_nearest_codes_are_exact(spark, vectors, values):
         best = np.lexsort((np.arange(len(bits)), distance))[:20]
         assert rows["vec_id"].tolist() == best.tolist() and rows["distance"].tolist() == distance[best].tolist()
     assert hamming.nearest_by_hamming(hamming.sign_codes(spark.createDataFrame([], SCHEMA))).count() == 0
+
+
+def test_codes_use_all_components(spark):
+    # Made-up vectors that differ only after their first 64 components.
+    values = np.ones((60, 100), np.float32)
+    values[:, 64:] = np.random.default_rng(5).normal(size=(60, 36))
+    vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(values)], SCHEMA)
+    found = hamming.nearest_by_hamming(hamming.sign_codes(vectors), k=5).toPandas().sort_values(["query_id", "rank"])
+    assert found["query_id"].nunique() == 3
+    for query, rows in found.groupby("query_id"):
+        distance = ((values > 0) != (values[query] > 0)).sum(axis=1)
+        distance[query] = 999
+        assert rows["vec_id"].tolist() == np.lexsort((np.arange(60), distance))[:5].tolist()
