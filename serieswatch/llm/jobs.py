@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieswatch.llm import bpe, hamming, hnsw, mixing, near_duplicates, personal_data, quality
+from serieswatch.llm import bpe, fill_in_middle, hamming, hnsw, mixing, near_duplicates, personal_data, quality
 from serieswatch.llm import repeated_passages, token_files, toxicity
 from serieswatch.llm.store import fresh_path
 
@@ -77,3 +77,9 @@ def nearest_binary_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps when repeated passages of 400 bytes go."""
     return repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged, with digests of the output and of the text restored from it."""
+    arranged = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return arranged.withColumn("restored_sha256", fill_in_middle.restored_sha256()("output", "form")).drop("output")
