@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from serieswatch.llm import bpe, fill_in_middle, hamming, hnsw, mixing, near_duplicates, personal_data, quality
+from serieswatch.llm import alignment, bpe, fill_in_middle, hamming, hnsw, mixing, near_duplicates, personal_data, quality
 from serieswatch.llm import repeated_passages, token_files, toxicity
-from serieswatch.llm.store import fresh_path
+from serieswatch.llm.store import fresh_path, saved
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +84,13 @@ def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document is rearranged, with digests of the output and of the text restored from it."""
     arranged = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
     return arranged.withColumn("restored_sha256", fill_in_middle.restored_sha256()("output", "form")).drop("output")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of their groups."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    known = alignment.read_vocabularies(vocabulary_file(), pieces)
+    aligned = alignment.align_tokens(_table(spark, data_dir, "documents"), known)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = saved(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return alignment.link_documents(aligned, known)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+from collections import Counter, defaultdict
 
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from serieswatch.llm import fill_in_middle
+from serieswatch.llm import alignment, fill_in_middle
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, output STRING, form STRING, n BIGINT"
 
@@ -57,3 +61,53 @@ def test_fill_in_middle_equals_plain_strings_and_restores_them(docs, nothing):
         assert r.output_sha256 == hashlib.sha256(r.output.encode()).hexdigest()
         assert r.digest == hashlib.sha256(r.text.encode()).hexdigest()
     assert fill_in_middle.fill_in_middle(nothing).count() == 0
+
+
+def plainly_aligned(texts: list[str | None], files: tuple[str, str]) -> list[tuple]:
+    """Counts and groups of every text, by comparing all pairs of tokens."""
+    one, two = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
+    one.encode_special_tokens = True
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
+    all_links, rows = [], []
+    for text in texts:
+        a = one.encode(f" {text}", add_special_tokens=False).ids if text else []
+        b = two.encode(text) if text else []
+        bytes_a = [bytes(byte_of[c] for c in one.id_to_token(i)) for i in a]
+        bytes_b = [bytes([int(two.id_to_piece(i)[3:5], 16)]) if two.is_byte(i) else two.id_to_piece(i).replace("\u2581", " ").encode() for i in b]
+        if not text or b"".join(bytes_a) != f" {text}".encode() or b"".join(bytes_b) != f" {text}".encode():
+            a, b, bytes_a, bytes_b = [], [], [], []
+        links, groups, i, j, at, bt = [], [], 0, 0, 0, 0
+        group = ([], [])
+        while i < len(a) and j < len(b):
+            links.append((a[i], b[j]))
+            end_a, end_b = at + len(bytes_a[i]), bt + len(bytes_b[j])
+            if end_a <= end_b:
+                group[0].append(a[i])
+                i, at = i + 1, end_a
+            if end_b <= end_a:
+                group[1].append(b[j])
+                j, bt = j + 1, end_b
+            if end_a == end_b:
+                groups.append("|".join(",".join(map(str, side)) for side in group))
+                group = ([], [])
+        all_links.append(links)
+        rows.append((len(a), len(b), len(groups), len(links), ";".join(groups)))
+    count = Counter(pair for links in all_links for pair in set(links))
+    most = defaultdict(int)
+    for (a, _), n in count.items():
+        most[a] = max(most[a], n)
+    return [(*row, sum(count[p] == most[p[0]] for p in links), sum(count[p] for p in links)) for row, links in zip(rows, all_links)]
+
+
+@pytest.mark.parametrize("frequent_pairs", [5, 1000])
+def test_alignment_equals_a_walk_over_both_token_lists(docs, nothing, frequent_pairs):
+    files = tuple(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    known = alignment.read_vocabularies(*files)
+    found = alignment.link_documents(alignment.saved(alignment.align_tokens(docs, known), "test"), known, frequent_pairs)
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum"]
+    source = docs.collect()
+    expected = [(r.doc_id, *row) for r, row in zip(source, plainly_aligned([r.text for r in source], files))]
+    assert sorted(map(tuple, found.select(columns).collect()), key=str) == sorted(expected, key=str)
+    assert alignment.align_tokens(nothing, known).count() == 0
