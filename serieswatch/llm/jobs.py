@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieswatch.llm import alignment, bpe, fill_in_middle, hamming, hnsw, mixing, near_duplicates, personal_data, quality
+from serieswatch.llm import alignment, bpe, fill_in_middle, hamming, hnsw, language, mixing, near_duplicates, personal_data, quality
 from serieswatch.llm import repeated_passages, token_files, toxicity
 from serieswatch.llm.store import fresh_path, saved
 
@@ -94,3 +94,9 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     aligned = saved(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
     return alignment.link_documents(aligned, known)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents that name one."""
+    docs = _table(spark, data_dir, "documents")
+    return language.tell_languages(docs, language.fit_languages(docs))

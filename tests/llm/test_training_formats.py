@@ -7,11 +7,12 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from serieswatch.llm import alignment, fill_in_middle
+from serieswatch.llm import alignment, fill_in_middle, language
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, output STRING, form STRING, n BIGINT"
 
@@ -111,3 +112,40 @@ def test_alignment_equals_a_walk_over_both_token_lists(docs, nothing, frequent_p
     expected = [(r.doc_id, *row) for r, row in zip(source, plainly_aligned([r.text for r in source], files))]
     assert sorted(map(tuple, found.select(columns).collect()), key=str) == sorted(expected, key=str)
     assert alignment.align_tokens(nothing, known).count() == 0
+
+
+@pytest.mark.parametrize("languages", [1, 2, 4, 9, 60])
+def test_codewords_are_far_apart(languages):
+    code = language.codewords(languages)
+    apart = [(a != b).sum() for i, a in enumerate(code) for b in code[:i]]
+    assert set(np.unique(code)) <= {-1, 1} and code.shape[0] == languages
+    assert min(apart, default=9) >= (1 if languages == 2 else code.shape[1] / 4)
+
+
+@pytest.mark.parametrize("count", [4, 9])
+def test_languages_of_held_out_texts(spark, docs, nothing, count):
+    # Each invented language prefers its own syllables; a few texts name a wrong one.
+    rng = np.random.default_rng(0)
+    syllables = np.array(["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyzéüñ"), 3)) for _ in range(60)])
+    taste = rng.dirichlet(np.full(60, 0.5), count)
+    rows, truth = [], {}
+    for i in range(1200):
+        own = int(rng.integers(count))
+        words = ["".join(rng.choice(syllables, 2, p=taste[own])) for _ in range(int(rng.integers(5, 60)))]
+        truth[i] = f"l{own}"
+        rows.append((i, " ".join(words), f"l{(own + (i % 25 == 0)) % count}"))
+    many = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
+    model = language.fit_languages(many)
+    held = language.tell_languages(many, model).where("held_out").collect()
+    assert np.mean([r.lang_pred == truth[r.doc_id] for r in held]) > 0.97
+    odd = {r.doc_id: r for r in language.tell_languages(docs, model).collect()}
+    assert all(0 <= r.score <= 1 for r in odd.values())
+    assert [odd[i].lang_pred for i in (1, 2, 8)] == ["und"] * 3 and odd[3].lang_pred in model.languages
+    assert language.tell_languages(docs, language.fit_languages(nothing)).where("lang_pred <> 'und'").count() == 0
+
+
+def test_long_texts_are_read_in_blocks(monkeypatch):
+    text = "Some words in two languages, zwei Sprachen. " * 20
+    whole = language.features(text)
+    monkeypatch.setattr(language, "BLOCK_BYTES", 7)
+    assert all((a == b).all() for a, b in zip(whole, language.features(text)))
