@@ -118,8 +118,13 @@ def fit_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageMo
     languages are never used.  Without any text no language is known.
     """
     labelled = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # Only texts with low hashes, about twice as many per language as are needed, reach the
+    # window.  There is a row per language, of which the model has a codeword each.
+    sizes = F.broadcast(labelled.groupBy("lang").agg(F.count("*").alias("n")))
+    low = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 <= F.lit(2.0 * sample_rows) / F.col("n")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_rows)
+    ids = labelled.select("doc_id", "lang").join(sizes, "lang").where(low)
+    ids = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_rows)
     chosen = ids.orderBy("place", "lang").limit(sample_rows).select("doc_id", "lang").distinct()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
