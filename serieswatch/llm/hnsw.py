@@ -104,7 +104,8 @@ def build_graph(points: np.ndarray) -> list[np.ndarray]:
         done = start
         while done < size:
             new = np.arange(done, min(size, done + min(BATCH, done)))
-            entry = descend(points, levels, points[new])
+            # A sparser level serves as soon as all its rows are linked on this one.
+            entry = descend(points, [upper for upper in levels if len(upper) <= done], points[new])
             near, value = walk(points[:done], links[:done], points[new], entry, BEAM)
             _join(points[:size], links, new, near, value)
             done = new[-1] + 1

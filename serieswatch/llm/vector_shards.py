@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from serieswatch.llm.store import saved
 
 SHARDS = 6
-SHARD_VECTORS = 200_000
+SHARD_BYTES = 128_000_000
 QUERY_BLOCK = 1_000
+# A task searches a shard for so many blocks of queries.
+TASK_BLOCKS = 8
 Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -58,7 +60,8 @@ def to_shards(points: DataFrame, key: str, k: int, build: Callable[[pd.DataFrame
     order = Window.partitionBy(key).orderBy("vec_id")
     nearest = points.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     distinct = saved(nearest.groupBy(key).agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "distinct")
-    shards = max(SHARDS, -(-distinct.count() // SHARD_VECTORS))
+    size = distinct.agg(F.count("*").alias("rows"), F.coalesce(F.max(F.size(key)), F.lit(0)).alias("width")).first()
+    shards = max(SHARDS, -(-size["rows"] * 8 * (size["width"] + k + 1) // SHARD_BYTES))
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"shard": group["shard"].iloc[:1], "block": [-1], "data": [build(group)]})
@@ -87,6 +90,10 @@ def nearest_of_shards(
     sent = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
     sent = sent.groupBy("block").applyInPandas(block, "block INT, data BINARY")
     sent = sent.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "block", "data")
+    # Every task gets a shard and some blocks of queries, so there is a copy of the shard for each.
+    groups = -(-blocks // TASK_BLOCKS)
+    copies = index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    sent = sent.withColumn("group", F.pmod("block", F.lit(groups)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, held = None, {}
@@ -104,7 +111,8 @@ def nearest_of_shards(
                     found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, "DESC" not in best_first, True])
                     yield found.groupby("query_id").head(k)
 
-    streamed = index.unionByName(sent).repartition(shards, "shard").sortWithinPartitions("shard", "block")
+    streamed = copies.unionByName(sent).repartitionById(shards * groups, F.col("shard") * groups + F.col("group"))
+    streamed = streamed.sortWithinPartitions("block")
     found = streamed.mapInPandas(run, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.expr(best_first.split()[0]).desc() if "DESC" in best_first else F.col("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

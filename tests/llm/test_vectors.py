@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from serieswatch.llm import hamming, hnsw
+from serieswatch.llm import hamming, hnsw, vector_shards
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"
 
@@ -39,6 +39,26 @@ def test_nearest_vectors(spark, vectors, values):
     assert hnsw.nearest_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+@pytest.mark.parametrize("size", [300, 4_200, 20_000])
+def test_graphs_of_any_size_find_near_vectors(size):
+    points = np.random.default_rng(size).normal(size=(size, 16)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    levels = hnsw.build_graph(points)
+    queries = points[:: size // 100]
+    near = hnsw.walk(points, levels[-1], queries, hnsw.descend(points, levels[:-1], queries), hnsw.BEAM)[0][:, :20]
+    exact = np.argsort(-(queries @ points.T), axis=1)[:, :20]
+    assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(near.tolist(), exact.tolist())]) > 0.95
+
+
+def test_searches_with_several_tasks_for_a_shard(spark, vectors, monkeypatch):
+    clashing = vectors.selectExpr("*", "1 AS shard", "2 AS block", "3 AS vector", "4 AS score", "5 AS code", "6 AS n")
+    codes = hamming.sign_codes(clashing)
+    expected = [set(map(tuple, f.collect())) for f in (hnsw.nearest_vectors(vectors), hamming.nearest_by_hamming(codes))]
+    monkeypatch.setattr(vector_shards, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(vector_shards, "TASK_BLOCKS", 3)
+    assert expected == [set(map(tuple, f.collect())) for f in (hnsw.nearest_vectors(clashing), hamming.nearest_by_hamming(codes))]
+
+
 def test_nearest_codes_are_exact(spark, vectors, values):
     found = hamming.nearest_by_hamming(hamming.sign_codes(vectors)).toPandas().sort_values(["query_id", "rank"])
     bits = values > 0
