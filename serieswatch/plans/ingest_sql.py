@@ -37,6 +37,20 @@ SELECT series_id, reason, count(*)::BIGINT AS n_readings, min(ts) AS first_ts, m
 FROM classified WHERE reason IS NOT NULL GROUP BY series_id, reason
 """
 
+QUARANTINE_TREND_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) * FROM readings),
+classified AS (
+  SELECT r.collector, CAST(r.ingest_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+    s.series_id IS NULL OR r.value IS NULL OR NOT isfinite(r.value)
+      OR coalesce(r.value < k.valid_min, false) OR coalesce(r.value > k.valid_max, false) AS failed
+  FROM r LEFT JOIN metric_series s ON s.series_id = r.series_id
+  LEFT JOIN metric_kinds k ON k.metric = s.metric
+)
+SELECT collector, day, count(*)::BIGINT AS n_readings, count(*) FILTER (failed)::BIGINT AS n_quarantined,
+       count(*) FILTER (failed) / count(*) AS quarantined_share
+FROM classified GROUP BY collector, day
+"""
+
 MATCH_WATCH_VALUES_SQL = VALID_SERIES + """
 SELECT n.series_id, n.t, n.reading_id, n.ts, n.value FROM numbered n
 WHERE EXISTS (SELECT 1 FROM watch_values w WHERE w.series_id = n.series_id AND w.value = n.value)

@@ -47,15 +47,15 @@ def failure_reason(value: Column, registered: Column, lo: Column, hi: Column) ->
     )
 
 
-def classify(readings: DataFrame, series: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Every delivered reading with ``reason`` (NULL when it passes).
+def classify(readings: DataFrame, series: DataFrame, kinds: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every delivered reading with ``reason`` (NULL when it passes), and further columns to ``carry``.
 
     The registry is broadcast when its size is checked to be small; otherwise
     the join shuffles on ``series_id`` and adaptive execution splits the hot
     series' partition.
     """
     bounds = broadcast_if_small(series_bounds(series, kinds))
-    r = readings.select(*READING_COLS).join(bounds, "series_id", "left")
+    r = readings.select(*READING_COLS, *carry).join(bounds, "series_id", "left")
     return r.withColumn(
         "reason",
         failure_reason(F.col("value"), F.col("_registered"), F.col("valid_min"), F.col("valid_max")),
@@ -125,6 +125,20 @@ def quarantine_summary(readings: DataFrame, series: DataFrame, kinds: DataFrame)
     )
 
 
+def quarantine_trend(readings: DataFrame, series: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Readings and quarantined readings per collector and UTC day of receipt.
+
+    Repeated deliveries are dropped by ``reading_id``, so however often a reading came it
+    counts once; the counts then aggregate before their shuffle.
+    """
+    c = classify(readings, series, kinds, carry=("collector",)).dropDuplicates(["reading_id"])
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ingest_ts") / F.lit(86_400_000_000)).cast("int"))
+    counts = c.groupBy("collector", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.count("reason").alias("n_quarantined")
+    )
+    return counts.withColumn("quarantined_share", F.col("n_quarantined") / F.col("n_readings"))
+
+
 def distinct_labels(labels: DataFrame) -> DataFrame:
     """``series_id, ts, label`` with repeated annotation rows once."""
     return labels.select("series_id", "ts", "label").dropDuplicates(["series_id", "ts"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -22,6 +23,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        if out[c].map(lambda v: isinstance(v, date)).any():
+            out[c] = pd.to_datetime(out[c])
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             s = out[c]
             if getattr(s.dt, "tz", None) is not None:

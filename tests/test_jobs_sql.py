@@ -14,6 +14,7 @@ from serieswatch.plans import detection_sql as det_sql
 from serieswatch.plans import evaluation_jobs as ev
 from serieswatch.plans import evaluation_sql as ev_sql
 from serieswatch.plans import events as evt
+from serieswatch.plans import fleet, fleet_sql
 from serieswatch.plans import ingest as ing
 from serieswatch.plans import ingest_sql as ing_sql
 from tests.conftest import data_root
@@ -23,6 +24,9 @@ CASES = [
     (ing.number_series, ing_sql.NUMBER_SERIES_SQL, ["series_id", "t"]),
     (ing.split_training_prefix, ing_sql.SPLIT_TRAINING_PREFIX_SQL, ["series_id", "t"]),
     (ing.quarantine_summary, ing_sql.QUARANTINE_SUMMARY_SQL, ["series_id", "reason"]),
+    (ing.quarantine_trend, ing_sql.QUARANTINE_TREND_SQL, ["collector", "day"]),
+    (fleet.site_disturbances, fleet_sql.SITE_DISTURBANCES_SQL, ["site", "hour"]),
+    (fleet.training_drift, fleet_sql.TRAINING_DRIFT_SQL, ["series_id", "block"]),
     (ing.match_watch_values, ing_sql.MATCH_WATCH_VALUES_SQL, ["series_id", "t"]),
     (ing.late_readings, ing_sql.LATE_READINGS_SQL, ["reading_id"]),
     (evt.unusual_events, evt.UNUSUAL_EVENTS_SQL, ["event_type", "t"]),
