@@ -47,11 +47,11 @@ def seasonal_moving_average(
     df = df.withColumn("seasonal", F.when(t >= period, F.avg("residual").over(same_phase)))
     df = df.where(~F.col(HALO)).drop(HALO, "_phase")
     df = df.withColumn("_adj", F.col("residual") - F.col("seasonal"))
-    x = materialize(Ordered(df, o.parts, o.keys, o.pos, o.hot))
+    x = materialize(Ordered(df, o.parts, o.keys, o.pos))
     z = windows.expanding_zscore(x, "_adj", start=period, out="_z")
     score = F.when(t > period, F.abs(F.col("_z")))
     out = z.frame.withColumn("score", score).withColumn("is_anomaly", flag(F.col("score"), threshold))
-    return Ordered(out.drop("_adj", "_z", "ma"), o.parts, o.keys, o.pos, o.hot)
+    return Ordered(out.drop("_adj", "_z", "ma"), o.parts, o.keys, o.pos)
 
 
 def drift_adaptive(
@@ -72,7 +72,7 @@ def drift_adaptive(
     mean = o.frame.groupBy(*o.keys).agg(F.avg(value).alias("_c"))
     per_part = o.parts.select(*o.keys, PART).join(mean, o.keys)
     base = o.frame.join(per_part, [*o.keys, PART]).withColumn("_y", F.col(value) - F.col("_c"))
-    centred = Ordered(base.withColumn("_y2", F.col("_y") * F.col("_y")), o.parts, o.keys, o.pos, o.hot)
+    centred = Ordered(base.withColumn("_y2", F.col("_y") * F.col("_y")), o.parts, o.keys, o.pos)
     df = with_halo(centred, windows.ema_horizon(slow_alpha))
     df = windows.ema_cols(df, o, "_y", alpha, "_m")
     df = windows.ema_cols(df, o, "_y2", alpha, "_q")
@@ -92,4 +92,4 @@ def drift_adaptive(
         .withColumn("regime_shift", flag(shift, shift_threshold))
         .drop("_c", "_y", "_y2", "_m", "_q", "_s", "_pm", "_pq")
     )
-    return Ordered(out, o.parts, o.keys, o.pos, o.hot)
+    return Ordered(out, o.parts, o.keys, o.pos)

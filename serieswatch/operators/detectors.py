@@ -81,19 +81,17 @@ def detect_zscore(
     df = o.frame.join(stats, [*o.keys, PART])
     df = df.withColumn(score, safe_div(F.abs(F.col(value) - F.col("_zm")), F.col("_zs")))
     df = df.withColumn(out, flag(F.col(score), threshold)).drop("_zm", "_zs")
-    return Ordered(df, o.parts, o.keys, o.pos, o.hot)
+    return Ordered(df, o.parts, o.keys, o.pos)
 
 
 def by_value(o: Ordered, value: str = "value", *, block_rows: int | None = None) -> Ordered:
     """Renumber rows by ``(value, position)``: ``vr`` is the 0-based value rank.
 
-    Hot series are cut by value ranges, the same way time order is cut; the
-    ranges recorded when the series were first numbered are reused.  The
-    result is checkpointed, since quartiles and kNN both read it.
+    Equal values are cut like any others, so a constant series spreads over
+    many parts as well.
     """
     kwargs = {} if block_rows is None else {"block_rows": block_rows}
-    df = o.frame.drop(PART)
-    return number_rows(df, o.keys, [value, o.pos], "vr", hot=o.hot, **kwargs)
+    return number_rows(o.frame.drop(PART), o.keys, [value, o.pos], "vr", **kwargs)
 
 
 def quartile_fences(v: Ordered, value: str = "value", multiplier: float = IQR_MULTIPLIER) -> DataFrame:
@@ -157,7 +155,7 @@ def detect_iqr(
     x = F.col(value)
     df = df.withColumn(score, F.greatest(x - F.col("_hi"), F.col("_lo") - x))
     df = df.withColumn(out, F.coalesce((x < F.col("_lo")) | (x > F.col("_hi")), F.lit(False)))
-    return Ordered(df.drop("_lo", "_hi"), v.parts, v.keys, v.pos, v.hot)
+    return Ordered(df.drop("_lo", "_hi"), v.parts, v.keys, v.pos)
 
 
 def detect_moving_average(
@@ -174,7 +172,7 @@ def detect_moving_average(
     z = windows.expanding_zscore(m, "residual", start=w - 1, out="_maz")
     df = z.frame.withColumn(score, F.when(F.col(o.pos) >= w, F.abs(F.col("_maz"))))
     df = df.withColumn(out, flag(F.col(score), threshold)).drop("_maz", "ma", "residual")
-    return Ordered(df, o.parts, o.keys, o.pos, o.hot)
+    return Ordered(df, o.parts, o.keys, o.pos)
 
 
 def detect_sliding_zscore(
@@ -194,7 +192,7 @@ def detect_sliding_zscore(
     df = df.withColumn(out, flag(F.col(score), threshold))
     if not keep_stats:
         df = df.drop("mean", "std")
-    return Ordered(df, o.parts, o.keys, o.pos, o.hot)
+    return Ordered(df, o.parts, o.keys, o.pos)
 
 
 def trailing_detectors(
@@ -226,12 +224,12 @@ def trailing_detectors(
     df = df.withColumn("flag_sliding_zscore", flag(F.col("score_sliding_zscore"), sliding_threshold))
     df = df.withColumn("score_ema", F.abs(F.col(value) - F.col("_ema")))
     df = df.withColumn("flag_ema", flag(F.col("score_ema"), ema_threshold))
-    x = materialize(Ordered(df.drop("mean", "std", "_ema", "ma"), o.parts, o.keys, o.pos, o.hot))
+    x = materialize(Ordered(df.drop("mean", "std", "_ema", "ma"), o.parts, o.keys, o.pos))
     z = windows.expanding_zscore(x, "residual", start=ma_window - 1, out="_maz")
     sc = F.when(F.col(o.pos) >= ma_window, F.abs(F.col("_maz")))
     out = z.frame.withColumn("score_moving_average", sc)
     out = out.withColumn("flag_moving_average", flag(F.col("score_moving_average"), ma_threshold))
-    return Ordered(out.drop("_maz", "residual"), o.parts, o.keys, o.pos, o.hot)
+    return Ordered(out.drop("_maz", "residual"), o.parts, o.keys, o.pos)
 
 
 def detect_ema(
@@ -248,7 +246,7 @@ def detect_ema(
     df = e.frame.withColumn(score, F.abs(F.col(value) - F.col("_ema")))
     df = df.withColumn(out, flag(F.col(score), threshold))
     df = df.withColumnRenamed("_ema", "ema") if keep_ema else df.drop("_ema")
-    return Ordered(df, o.parts, o.keys, o.pos, o.hot)
+    return Ordered(df, o.parts, o.keys, o.pos)
 
 
 def knn_score(v: Ordered, value: str = "value", k: int = KNN_K, score: str = "score") -> Ordered:
@@ -269,7 +267,7 @@ def knn_score(v: Ordered, value: str = "value", k: int = KNN_K, score: str = "sc
     mean = F.aggregate("_d", F.lit(0.0), lambda acc, d: acc + d) / F.size("_d")
     df = df.withColumn(score, F.when(F.size("_d") > 0, mean)).drop("_d")
     df = df.where(~F.col(HALO)).drop(HALO)
-    return Ordered(df, v.parts, v.keys, v.pos, v.hot)
+    return Ordered(df, v.parts, v.keys, v.pos)
 
 
 def detect_knn(
@@ -282,7 +280,7 @@ def detect_knn(
 ) -> Ordered:
     """kNN score above an absolute distance."""
     s = knn_score(v, value, k, score)
-    return Ordered(s.frame.withColumn(out, flag(F.col(score), threshold)), v.parts, v.keys, v.pos, v.hot)
+    return Ordered(s.frame.withColumn(out, flag(F.col(score), threshold)), v.parts, v.keys, v.pos)
 
 
 __all__ = [

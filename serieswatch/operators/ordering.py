@@ -4,13 +4,13 @@ A window with ``partitionBy(series)`` runs each series in one task.  That is
 fine for the many short series but not for a hot one that may hold a third of
 all rows.  This module numbers rows and evaluates windows over *parts*:
 
-* A series whose row count exceeds ``block_rows`` is cut into parts by ranges
-  of its first order column (time for readings, value for nearest-neighbour
-  ranks).  The cut is monotone in the order, so every part holds a contiguous
-  run of positions.  Short series form a single part.
-* Rows are shuffled once, by ``(keys, part)``.  Inside a part, ``row_number``
-  gives the local position; a small table of part sizes gives each part its
-  offset, so ``t = offset + local - 1`` is the exact dense position.
+* Rows are shuffled once, by key.  A key with more than ``block_rows`` rows is cut
+  by ranges of its order columns.  Spark measures where to cut, so the parts are
+  alike in size whatever the spread of times or the number of equal values.  Each
+  part is a contiguous run of positions; short series form a single one.
+* The place of a row in its sorted partition gives its local position; a small
+  table of part sizes gives each part its offset, and both give the exact dense
+  position ``t``.
 * Window operators that look ``before`` rows back or ``after`` rows ahead get
   *halo* copies of the neighbouring rows of adjacent parts.  Rows and halo are
   then shuffled by ``(keys, part)`` for the windows.
@@ -23,17 +23,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieswatch.session import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
+from serieswatch.session import broadcast_if_small, checkpoint
 
 PART = "_part"
 OFF = "_off"
 CNT = "_cnt"
 HALO = "_halo"
 
-# Rows per part for hot series.  A task sorts and windows about this many rows.
+# A task sorts and windows about this many rows.
 DEFAULT_BLOCK_ROWS = 1_000_000
 
 
@@ -41,80 +41,35 @@ DEFAULT_BLOCK_ROWS = 1_000_000
 class Ordered:
     """A frame with a dense position column, split into ordered parts.
 
-    ``frame`` holds the keys, ``PART``, the position column and the payload,
-    hash-partitioned by ``(keys, PART)``.  ``parts`` holds one row per part:
-    the keys, ``PART``, its first position ``OFF`` and its row count ``CNT``.
+    ``frame`` holds the keys, ``PART``, the position column and the payload.
+    ``parts`` holds one row per part: the keys, ``PART``, its first position
+    ``OFF`` and its row count ``CNT``.
     """
 
     frame: DataFrame
     parts: DataFrame
     keys: list[str]
     pos: str
-    hot: DataFrame | None = None
 
     def rows(self) -> DataFrame:
         """The numbered rows without the internal part column."""
         return self.frame.drop(PART)
 
 
-def _order_value(c: Column, dtype: str) -> Column:
-    """A double that is monotone in the column, used to cut parts."""
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    return c.cast("double")
-
-
-def hot_ranges(
-    df: DataFrame, keys: list[str], cols: list[str], block_rows: int = DEFAULT_BLOCK_ROWS
-) -> DataFrame:
-    """Keys with more than ``block_rows`` rows, with their part count and the
-    range of each column in ``cols`` (``_lo_<col>``, ``_hi_<col>``).
-
-    There are at most ``rows / block_rows`` hot keys.  The table is
-    checkpointed (one small write), so checking its size before marking it
-    for broadcast costs no second pass over the rows.
-    """
-    dtypes = dict(df.dtypes)
-    aggs = [F.count(F.lit(1)).alias("_hn")]
-    for c in cols:
-        x = _order_value(F.col(c), dtypes[c])
-        aggs += [F.min(x).alias(f"_lo_{c}"), F.max(x).alias(f"_hi_{c}")]
-    hot = (
-        df.groupBy(*keys)
-        .agg(*aggs)
-        .where(F.col("_hn") > block_rows)
-        .withColumn("_hnb", F.ceil(F.col("_hn") / F.lit(block_rows)).cast("long"))
-    )
-    return broadcast_if_small(checkpoint(hot), MAX_BROADCAST_ROWS)
-
-
-def assign_parts(
-    df: DataFrame,
-    keys: list[str],
-    first_order: str,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    hot: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``PART``: 0 for short series, a range cut of ``first_order`` for hot ones.
-
-    ``hot`` may carry ranges computed earlier (see :func:`hot_ranges`); any
-    range works, because the cut only has to be monotone in the order.
-    """
-    if hot is None or f"_lo_{first_order}" not in hot.columns:
-        hot = hot_ranges(df, keys, [first_order], block_rows)
-    lo, hi = f"_lo_{first_order}", f"_hi_{first_order}"
-    hot = hot.select(*keys, F.col(lo).alias("_hlo"), F.col(hi).alias("_hhi"), "_hnb")
-    x = _order_value(F.col(first_order), dict(df.dtypes)[first_order])
-    cut = F.floor((x - F.col("_hlo")) / (F.col("_hhi") - F.col("_hlo")) * F.col("_hnb"))
-    part = F.when(
-        F.col("_hnb").isNotNull() & (F.col("_hhi") > F.col("_hlo")) & x.isNotNull(),
-        F.greatest(F.lit(0), F.least(F.col("_hnb") - 1, cut)),
-    ).otherwise(F.lit(0))
-    return (
-        df.join(hot, keys, "left")
-        .withColumn(PART, part.cast("long"))
-        .drop("_hlo", "_hhi", "_hnb")
-    )
+def _shuffled(df: DataFrame, keys: list[str], order: list[str], block_rows: int) -> tuple[DataFrame, list[str]]:
+    """The rows with every key in one partition, or cut by ranges of ``order`` if it has
+    more than ``block_rows`` rows, and the names of the columns they are shuffled by."""
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = checkpoint(sizes.where(F.col("_n") > block_rows))
+    blocks = hot.agg(F.sum(F.ceil(F.col("_n") / F.lit(block_rows)))).first()[0]
+    if not blocks:
+        return df.repartition(*keys), keys
+    # A key that is not cut has the same NULLs in all of its rows.
+    cut = [f"_cut{i}" for i in range(len(order))]
+    flagged = df.join(broadcast_if_small(hot.withColumn("_n", F.lit(True))), keys, "left")
+    flagged = flagged.withColumns({name: F.when(F.col("_n"), F.col(c)) for name, c in zip(cut, order)}).drop("_n")
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return flagged.repartitionByRange(usual + int(blocks), *keys, *cut), [*keys, *cut]
 
 
 def number_rows(
@@ -125,37 +80,32 @@ def number_rows(
     *,
     dedup_on: list[str] | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    hot: DataFrame | None = None,
-    range_cols: list[str] | None = None,
 ) -> Ordered:
     """Number rows ``0..n-1`` within each key by ``order``.
 
     ``order`` must be a total order within a key (add a tie-breaker).  When
     ``dedup_on`` is given, rows equal on ``keys + dedup_on`` count once; such
     copies must agree on the order columns, which holds for repeated
-    deliveries of one reading.  ``range_cols`` adds the ranges of further
-    columns to the hot-key table kept on the result, so that a later
-    re-ordering by one of them needs no extra pass.
+    deliveries of one reading.
     """
-    if hot is None:
-        hot = hot_ranges(df, keys, [order[0], *(range_cols or [])], block_rows)
-    staged = assign_parts(df, keys, order[0], block_rows, hot)
-    staged = staged.repartition(*keys, PART)
+    staged, shuffled_by = _shuffled(df, keys, order, block_rows)
     if dedup_on:
-        staged = staged.dropDuplicates([*keys, PART, *dedup_on])
-    local = Window.partitionBy(*keys, PART).orderBy(*order)
-    # Checkpointed once: the part sizes and the rows both read this copy,
-    # so the input is scanned and shuffled only once.
-    staged = checkpoint(staged.withColumn("_rn", F.row_number().over(local)))
-    sizes = staged.groupBy(*keys, PART).agg(F.max("_rn").cast("long").alias(CNT))
+        staged = staged.dropDuplicates([*shuffled_by, *dedup_on])
+    staged = staged.select(*df.columns).sortWithinPartitions(*keys, *order)
+    # The number of a row's partition and, in the lower 33 bits, its place there.
+    staged = staged.withColumn("_id", F.monotonically_increasing_id())
+    place = F.col("_id").bitwiseAND((1 << 33) - 1)
+    # Checkpointed once: the part sizes and the rows both read this copy.
+    staged = checkpoint(staged.withColumn(PART, F.shiftright("_id", 33)).withColumn("_place", place).drop("_id"))
+    sizes = staged.groupBy(*keys, PART).agg(
+        F.min("_place").alias("_first"), F.count(F.lit(1)).cast("long").alias(CNT)
+    )
     before = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     parts = checkpoint(sizes.withColumn(OFF, F.coalesce(F.sum(CNT).over(before), F.lit(0)).cast("long")))
-    frame = (
-        staged.join(parts.select(*keys, PART, OFF), [*keys, PART])
-        .withColumn(pos, (F.col(OFF) + F.col("_rn") - 1).cast("long"))
-        .drop("_rn", OFF)
-    )
-    return Ordered(frame, parts, keys, pos, hot)
+    shift = parts.select(*keys, PART, (F.col(OFF) - F.col("_first")).alias("_shift"))
+    frame = staged.join(broadcast_if_small(shift), [*keys, PART])
+    frame = frame.withColumn(pos, F.col("_place") + F.col("_shift")).drop("_place", "_shift")
+    return Ordered(frame, parts.drop("_first"), keys, pos)
 
 
 def materialize(o: Ordered) -> Ordered:
@@ -171,7 +121,7 @@ def materialize(o: Ordered) -> Ordered:
     parts = frame.groupBy(*o.keys, PART).agg(
         F.min(o.pos).cast("long").alias(OFF), F.count(F.lit(1)).cast("long").alias(CNT)
     )
-    return Ordered(frame, checkpoint(parts), o.keys, o.pos, o.hot)
+    return Ordered(frame, checkpoint(parts), o.keys, o.pos)
 
 
 def with_halo(o: Ordered, before: int, after: int = 0) -> DataFrame:
@@ -246,4 +196,4 @@ def running_sums(o: Ordered, sums: dict[str, str]) -> Ordered:
     for n in sums:
         df = df.withColumn(n, F.col(f"_loc_{n}") + F.coalesce(F.col(f"_pre_{n}"), F.lit(0)))
         df = df.drop(f"_loc_{n}", f"_pre_{n}")
-    return Ordered(df, o.parts, keys, o.pos, o.hot)
+    return Ordered(df, o.parts, keys, o.pos)

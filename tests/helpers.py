@@ -14,7 +14,7 @@ def series(spark: SparkSession, values: list[float], sid: int = 1, block_rows: i
     rows = [(int(k), i, float(v)) for k, vs in data.items() for i, v in enumerate(vs)]
     df = spark.createDataFrame(rows, "series_id BIGINT, t BIGINT, value DOUBLE")
     df = df.withColumnRenamed("t", "pos0")
-    return materialize(number_rows(df, ["series_id"], ["pos0"], "t", block_rows=block_rows, range_cols=["value"]))
+    return materialize(number_rows(df, ["series_id"], ["pos0"], "t", block_rows=block_rows))
 
 
 def by_t(df, cols):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from serieswatch.operators import detectors as D
 from serieswatch.operators import windows as W
 from serieswatch.operators.ensemble import majority
+from serieswatch.operators.ordering import materialize, number_rows
 from tests.helpers import by_t, series
 
 
@@ -103,7 +104,7 @@ def test_blocked_equals_unblocked(spark):
     results = []
     for block in (10_000, 17):
         o = series(spark, data, block_rows=block)
-        assert o.parts.count() == (2 if block > 1000 else 14 + 8)
+        assert o.parts.count() == 2 if block > 1000 else o.parts.count() >= 14 + 8
         out = all_detectors(o, block_rows=block).frame.select(*cols).orderBy("series_id", "t").collect()
         results.append(out)
     for a, b in zip(*results):
@@ -111,6 +112,19 @@ def test_blocked_equals_unblocked(spark):
             assert (x is None and y is None) or x == pytest.approx(y, rel=1e-9, abs=1e-9)
 
 
+def test_long_series_are_cut_evenly(spark):
+    """One instant decades off and a constant value leave no large part; short series stay whole."""
+    rows = spark.range(20_000).selectExpr("1 AS series_id", "IF(id = 0, -1000000000000, id) AS at", "7.0 AS value")
+    rows = rows.unionByName(spark.range(900).selectExpr("2 + id % 9 AS series_id", "id AS at", "7.0 AS value"))
+    o = materialize(number_rows(rows, ["series_id"], ["at"], block_rows=1_000))
+    v = D.by_value(o, block_rows=1_000)
+    for parts in (o.parts, v.parts):
+        assert parts.agg(F.max("_cnt")).first()[0] <= 2_000
+        assert parts.where("series_id > 1").count() == 9
+    assert [r.t for r in o.frame.where("series_id = 1").orderBy("at").collect()] == list(range(20_000))
+    assert v.frame.where("vr <> t").count() == 0
+
+
 @pytest.mark.parametrize("block_rows", [37, 1_000_000])
 def test_expanding_zscore_of_a_constant_is_null(spark, block_rows):
     o = series(spark, [0.1] * 400, block_rows=block_rows)
