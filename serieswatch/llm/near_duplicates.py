@@ -4,9 +4,12 @@ Texts that are equal form one class at once, and one of them stands for all.
 The others get a signature whose bands put similar texts into common buckets.
 Inside a bucket nobody is paired with everybody.  One leader is compared with the
 rest, which joins a group of copies at once.  Only buckets that still hold several
-classes are looked at again: small ones get more leaders, and large ones are cut
-once more, by every further band that their members share.  Where a finer bucket
-still holds several classes, every text is compared with all of the other classes.
+classes are looked at again.  Small ones get more leaders, which settles all pairs.
+
+The texts of large ones, such as forms with much text in common, are joined by their
+rarest shingles.  In an order from rare to common, two texts of similarity 0.8 share one
+of the first ninth of the shorter and of the first fifth of the longer.  Forms that
+differ by more than that begin with words of their own and never meet.
 
 Every text has a sketch, a few bits per register of its signature and the number of
 its shingles, so that the join with the leaders gives only pairs that may be similar.
@@ -33,8 +36,9 @@ from serieswatch.llm.store import saved
 BANDS, BAND_ROWS = 32, 4
 BLOCK_CHARS = 2_000_000
 LEADERS = 8
-# All pairs of a large bucket are formed in parts with about so many leaders each.
-PART_LEADERS = 500
+# Shingles are ordered by how many texts have one of the same slot.  Where slots are
+# shared, the order is less telling, which costs time but no pair.
+SLOT_BITS = 20
 # Registers differ with the probability of the distance, and most of those that do
 # also differ in some of these bits.  Pairs that differ in more registers than the
 # threshold allows, by this many standard deviations, are not read in full.
@@ -146,17 +150,64 @@ def _led(members: DataFrame, signed: DataFrame, threshold: float, leaders: int)
     return pair.dropDuplicates(["low", "high"]).select("a", "b")
 
 
-def _all_pairs(members: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """All pairs ``(a, b)`` of different classes of a bucket that may be similar."""
-    parts = F.floor(F.col("size") / PART_LEADERS).cast("int")
-    known = members.select("id", "bucket", "root", parts.alias("parts")).join(signed.select("id", "sketch"), "id")
-    ahead = known.select(
-        "bucket", F.pmod(F.xxhash64("id"), F.col("parts") + 1).cast("int").alias("part"),
-        F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("sketch").alias("sketch_b"),
-    )
-    spread = known.withColumn("part", F.explode(F.sequence(F.lit(0), "parts")))
-    pair = spread.join(ahead, ["bucket", "part"]).where((F.col("id") > F.col("b")) & (F.col("root") != F.col("root_b")) & _may_match(threshold))
-    return pair.select(F.col("id").alias("a"), "b").distinct()
+def rarest_first(counts: tuple[np.ndarray, np.ndarray], texts_with: np.ndarray, threshold: float) -> tuple[np.ndarray, int]:
+    """The rarest elements of a bag, and how many of them suffice against a bag of its size or larger.
+
+    The k-th repeat of a shingle is an element of its own.  ``texts_with`` has the
+    number of texts for each slot.  If two bags reach ``threshold``, one of the elements that
+    suffice for the smaller is among all that are returned for the larger.
+    """
+    shingles, times = counts
+    repeat = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    elements = mix(np.repeat(shingles, times) + repeat.astype(U64) * U64(MULTIPLIER))
+    order = np.lexsort((elements, texts_with[_slots(elements)]))
+    most, few = (len(elements) - int(np.ceil(share * len(elements) - 1e-9)) + 1 for share in (threshold, 2 * threshold / (1 + threshold)))
+    return elements[order[:most]].view(np.int64), few
+
+
+def _slots(elements: np.ndarray) -> np.ndarray:
+    return (elements >> U64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _sharing_rare(crowd: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Pairs ``(a, b)`` of different classes of ``crowd(id, root, text)`` that share a rare element.
+
+    Pairs of similar texts are surely among them.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                # First occurrences only; repeats are rare and come early in the order.
+                total[np.unique(_slots(mix(shingle_counts(text, size)[0])))] += 1
+        slot = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": slot, "n": total[slot]})
+
+    found = crowd.select("text").mapInPandas(count, "slot BIGINT, n BIGINT").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    texts_with = np.zeros(1 << SLOT_BITS, np.int64)
+    texts_with[found["slot"].to_numpy(np.int64)] = found["n"]
+    sent = crowd.sparkSession.sparkContext.broadcast(texts_with)
+
+    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bags = [shingle_counts(text, size) for text in batch["text"]]
+            elements, few = zip(*(rarest_first(bag, sent.value, threshold) for bag in bags))
+            own = batch[["id", "root"]].assign(n=[times.sum() for _, times in bags], few=few)
+            own = own.loc[np.repeat(batch.index, [len(e) for e in elements])]
+            place = np.concatenate([np.arange(len(e)) for e in elements])
+            yield own.assign(element=np.concatenate(elements), few=place < own["few"].to_numpy())
+
+    rows = saved(crowd.mapInPandas(rare, "id BIGINT, root BIGINT, n BIGINT, few BOOLEAN, element BIGINT"), "rare_elements")
+    # Of two classes one is not the largest with this element, so a large class is never joined with itself.
+    classes = rows.groupBy("element", "root").agg(F.count("*").alias("members"))
+    largest = classes.groupBy("element").agg(F.max_by("root", F.struct("members", "root")).alias("largest"), F.count("*").alias("classes"))
+    shared = rows.join(largest.where("classes > 1"), "element").drop("classes")
+    one = shared.where("root <> largest").select("element", *[F.col(c).alias(f"{c}_a") for c in ("few", "id", "root", "n")])
+    first = "struct(n_a, id_a) < struct(n, id)"
+    pairs = one.join(shared, "element").where("root_a <> root").where(F.expr(f"IF({first}, few_a, few)"))
+    pairs = pairs.where(F.least("n_a", "n") >= threshold * F.greatest("n_a", "n") - 1e-9)
+    return pairs.select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -176,7 +227,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
     marked = saved(_signed(keyed.select("id", "text_key", "text"), shingle_words), "signatures")
     equal = marked.groupBy("text_key").agg(F.min("id").alias("id"))
     first = marked.join(equal, ["text_key", "id"], "left_semi").dropDuplicates(["id"])
-    members = saved(_mixed(_rooted(first.select("id", F.posexplode("bands").alias("last", "bucket")), None)), "buckets")
+    members = saved(_mixed(_rooted(first.select("id", F.explode("bands").alias("bucket")), None)), "buckets")
     reach = members.groupBy("id").agg(F.sum("size").alias("reach"))
     signed = saved(first.select("id", "bands", "sketch").join(reach, "id"), "candidates")
     members = members.join(signed.select("id", "reach"), "id")
@@ -193,16 +244,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
 
     settle(_led(members, signed, threshold, 1))
     left = saved(_mixed(_rooted(members, classes)), "mixed_buckets")
-    small = left.where(F.col("size") <= LEADERS + 1).drop("size", "reach")
-    finer = left.where(F.col("size") > LEADERS + 1).join(signed.select("id", "bands"), "id")
-    finer = finer.select("id", "root", "last", "bucket", F.posexplode("bands").alias("next", "band")).where("next > last")
-    finer = finer.select("id", "root", F.col("next").alias("last"), F.xxhash64("bucket", "band").alias("bucket"))
     # Chance decides who leads from here on, so that other texts get their turn.
-    members = saved(_mixed(small.unionByName(finer)).withColumn("reach", F.xxhash64("bucket", "id")), "buckets")
-    settle(_led(members, signed, threshold, LEADERS))
-    # A pair at 0.8 shares fewer than two bands, and so no finer bucket, with a probability of 1e-6.
-    left = saved(_mixed(_rooted(members.where(F.col("size") > LEADERS + 1).drop("reach"), classes)), "mixed_buckets")
-    settle(_all_pairs(left, signed, threshold))
+    settle(_led(left.where(F.col("size") <= LEADERS + 1).withColumn("reach", F.xxhash64("bucket", "id")), signed, threshold, LEADERS))
+    crowd = _rooted(left.where(F.col("size") > LEADERS + 1).select("id").distinct(), classes)
+    pairs = _sharing_rare(saved(crowd.join(texts, "id"), "crowd"), shingle_words, threshold)
+    one, two = (signed.select(F.col("id").alias(name), F.col("sketch").alias(sketch)) for name, sketch in (("a", "sketch"), ("b", "sketch_b")))
+    settle(pairs.join(one, "a").join(two, "b").where(_may_match(threshold)).select("a", "b"))
 
     stands = marked.select(F.col("id").alias("doc_id"), "text_key").join(equal, "text_key")
     if classes is not None:

@@ -113,16 +113,54 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
-def test_near_copies_inside_a_family_of_forms(spark):
+@pytest.mark.parametrize("size", [600, 6_000])
+def test_near_copies_inside_a_family_of_forms(spark, monkeypatch, size):
     # Made-up forms share most of their words; some pairs also share a part of their own words.
     form, rows = words(20, 85), []
-    for i in range(600):
+    for i in range(size):
         rows.append((i, " ".join([*form, *words(10_000 + i // 2, 5), *words(20_000 + i, 10)])))
-    bags = [near_duplicates.shingle_counts(text, 5) for _, text in rows]
+    bags = [near_duplicates.shingle_counts(text, 5) for _, text in rows[:600]]
     pairs = [i for i in range(0, 600, 2) if near_duplicates.overlap(bags[i], bags[i + 1]) >= 0.8]
     assert len(pairs) == 300 and near_duplicates.overlap(bags[0], bags[2]) < 0.8
+    met, sharing = [], near_duplicates._sharing_rare
+    monkeypatch.setattr(near_duplicates, "_sharing_rare", lambda *given: met.append(sharing(*given)) or met[0])
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(size)}
+    assert met[0].count() < 3 * size
+
+
+def test_classes_equal_brute_force(spark):
+    """Made-up families whose members lie on both sides of the threshold, some with repeated words."""
+    rng, rows = np.random.default_rng(9), []
+    for i in range(360):
+        own = words(i % 6, 150) + ["again and again"] * (i % 6)
+        for at in rng.choice(150, int(rng.integers(0, 9)), replace=False):
+            own[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(own[: int(rng.integers(120, 200))])))
+    bags = [near_duplicates.shingle_counts(text, 5) for _, text in rows]
+    root = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if root[i] != root[j] and near_duplicates.overlap(bags[i], bags[j]) >= 0.8:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
     found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
-    assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(600)}
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(root))
+
+
+def test_similar_bags_share_a_rare_element():
+    rng = np.random.default_rng(2)
+    texts_with = rng.integers(0, 50, 1 << near_duplicates.SLOT_BITS)
+    names, similar = mix(np.arange(400, dtype=np.uint64)), 0
+    for _ in range(2000):
+        one = rng.integers(0, 4, int(rng.integers(1, 60)))
+        two = np.maximum(0, one + rng.choice([-1, 0, 0, 0, 0, 0, 0, 1], len(one)))
+        bags = [(names[: len(x)][x > 0], x[x > 0]) for x in (one, two) if x.sum()]
+        if len(bags) == 2 and near_duplicates.overlap(*bags) >= 0.8:
+            similar += 1
+            (short, few), (long, _) = (near_duplicates.rarest_first(b, texts_with, 0.8) for b in sorted(bags, key=lambda b: b[1].sum()))
+            assert set(short[:few].tolist()) & set(long.tolist())
+    assert similar > 200
 
 
 def test_repeated_starts_by_brute_force():
