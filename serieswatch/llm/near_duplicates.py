@@ -7,9 +7,9 @@ rest, which joins a group of copies at once.  Only buckets that still hold sever
 classes are looked at again.  Small ones get more leaders, which settles all pairs.
 
 The texts of large ones, such as forms with much text in common, are joined by their
-rarest shingles.  In an order from rare to common, two texts of similarity 0.8 share one
-of the first ninth of the shorter and of the first fifth of the longer.  Forms that
-differ by more than that begin with words of their own and never meet.
+rarest shingles.  In an order from rare to common, two texts of equal length and a
+similarity of 0.8 share one of their first ninth.  Forms that differ by more than that
+begin with words of their own and hardly ever meet.
 
 Every text has a sketch, a few bits per register of its signature and the number of
 its shingles, so that the join with the leaders gives only pairs that may be similar.
@@ -150,19 +150,22 @@ def _led(members: DataFrame, signed: DataFrame, threshold: float, leaders: int)
     return pair.dropDuplicates(["low", "high"]).select("a", "b")
 
 
-def rarest_first(counts: tuple[np.ndarray, np.ndarray], texts_with: np.ndarray, threshold: float) -> tuple[np.ndarray, int]:
-    """The rarest elements of a bag, and how many of them suffice against a bag of its size or larger.
-
-    The k-th repeat of a shingle is an element of its own.  ``texts_with`` has the
-    number of texts for each slot.  If two bags reach ``threshold``, one of the elements that
-    suffice for the smaller is among all that are returned for the larger.
-    """
+def elements(counts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The shingles of a bag as a set, in which the k-th repeat of a shingle is an element of its own."""
     shingles, times = counts
     repeat = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    elements = mix(np.repeat(shingles, times) + repeat.astype(U64) * U64(MULTIPLIER))
-    order = np.lexsort((elements, texts_with[_slots(elements)]))
-    most, few = (len(elements) - int(np.ceil(share * len(elements) - 1e-9)) + 1 for share in (threshold, 2 * threshold / (1 + threshold)))
-    return elements[order[:most]].view(np.int64), few
+    return mix(np.repeat(shingles, times) + repeat.astype(U64) * U64(MULTIPLIER))
+
+
+def rarest_first(own: np.ndarray, texts_with: np.ndarray, threshold: float) -> np.ndarray:
+    """The rarest elements of a text, as many as it may need to meet a similar one.
+
+    ``texts_with`` has the number of texts for each slot.  Texts of ``n`` and ``m`` elements
+    reach ``threshold`` t only with ``c = t / (1 + t) * (n + m)`` elements in common, and then
+    share one of the first ``n - c + 1`` and ``m - c + 1`` in any order that both keep.
+    """
+    order = np.lexsort((own, texts_with[_slots(own)]))
+    return own[order[: len(own) - int(np.ceil(threshold * len(own) - 1e-9)) + 1]].view(np.int64)
 
 
 def _slots(elements: np.ndarray) -> np.ndarray:
@@ -179,8 +182,7 @@ def _sharing_rare(crowd: DataFrame, size: int, threshold: float) -> DataFrame:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                # First occurrences only; repeats are rare and come early in the order.
-                total[np.unique(_slots(mix(shingle_counts(text, size)[0])))] += 1
+                total[np.unique(_slots(elements(shingle_counts(text, size))))] += 1
         slot = np.flatnonzero(total)
         yield pd.DataFrame({"slot": slot, "n": total[slot]})
 
@@ -191,22 +193,20 @@ def _sharing_rare(crowd: DataFrame, size: int, threshold: float) -> DataFrame:
 
     def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bags = [shingle_counts(text, size) for text in batch["text"]]
-            elements, few = zip(*(rarest_first(bag, sent.value, threshold) for bag in bags))
-            own = batch[["id", "root"]].assign(n=[times.sum() for _, times in bags], few=few)
-            own = own.loc[np.repeat(batch.index, [len(e) for e in elements])]
-            place = np.concatenate([np.arange(len(e)) for e in elements])
-            yield own.assign(element=np.concatenate(elements), few=place < own["few"].to_numpy())
-
-    rows = saved(crowd.mapInPandas(rare, "id BIGINT, root BIGINT, n BIGINT, few BOOLEAN, element BIGINT"), "rare_elements")
+            bags = [elements(shingle_counts(text, size)) for text in batch["text"]]
+            rarest = [rarest_first(bag, sent.value, threshold) for bag in bags]
+            own = batch[["id", "root"]].assign(n=[len(bag) for bag in bags]).loc[np.repeat(batch.index, [len(r) for r in rarest])]
+            yield own.assign(place=np.concatenate([np.arange(len(r)) for r in rarest]), element=np.concatenate(rarest))
+
+    rows = saved(crowd.mapInPandas(rare, "id BIGINT, root BIGINT, n BIGINT, place BIGINT, element BIGINT"), "rare_elements")
     # Of two classes one is not the largest with this element, so a large class is never joined with itself.
     classes = rows.groupBy("element", "root").agg(F.count("*").alias("members"))
     largest = classes.groupBy("element").agg(F.max_by("root", F.struct("members", "root")).alias("largest"), F.count("*").alias("classes"))
     shared = rows.join(largest.where("classes > 1"), "element").drop("classes")
-    one = shared.where("root <> largest").select("element", *[F.col(c).alias(f"{c}_a") for c in ("few", "id", "root", "n")])
-    first = "struct(n_a, id_a) < struct(n, id)"
-    pairs = one.join(shared, "element").where("root_a <> root").where(F.expr(f"IF({first}, few_a, few)"))
-    pairs = pairs.where(F.least("n_a", "n") >= threshold * F.greatest("n_a", "n") - 1e-9)
+    one = shared.where("root <> largest").select("element", *[F.col(c).alias(f"{c}_a") for c in ("id", "root", "n", "place")])
+    common = threshold / (1 + threshold) * (F.col("n_a") + F.col("n")) - 1e-9
+    early = (F.col("place_a") <= F.col("n_a") - common) & (F.col("place") <= F.col("n") - common)
+    pairs = one.join(shared, "element").where((F.col("root_a") != F.col("root")) & early)
     return pairs.select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")).distinct()
 
 

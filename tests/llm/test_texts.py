@@ -158,8 +158,10 @@ def test_similar_bags_share_a_rare_element():
         bags = [(names[: len(x)][x > 0], x[x > 0]) for x in (one, two) if x.sum()]
         if len(bags) == 2 and near_duplicates.overlap(*bags) >= 0.8:
             similar += 1
-            (short, few), (long, _) = (near_duplicates.rarest_first(b, texts_with, 0.8) for b in sorted(bags, key=lambda b: b[1].sum()))
-            assert set(short[:few].tolist()) & set(long.tolist())
+            one, two = (near_duplicates.rarest_first(near_duplicates.elements(b), texts_with, 0.8).tolist() for b in bags)
+            common = int(np.ceil(0.8 / 1.8 * sum(b[1].sum() for b in bags) - 1e-9))
+            first = [set(own[: b[1].sum() - common + 1]) for own, b in zip((one, two), bags)]
+            assert first[0] & first[1]
     assert similar > 200
 
 
