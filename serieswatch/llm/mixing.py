@@ -41,7 +41,9 @@ def with_topics(docs: DataFrame) -> DataFrame:
             rows.append((len(words), "".join(map(str, bits))))
         return pd.DataFrame(rows, columns=["tokens", "topic"])
 
-    return docs.withColumn("described", describe("text")).select("*", "described.tokens", "described.topic").drop("described")
+    # The row is kept as one value, so its columns may have any names.
+    described = docs.select(F.struct("*").alias("doc"), describe("text").alias("described"))
+    return described.select("doc.*", "described.tokens", "described.topic")
 
 
 def tempered(shares: pd.Series, power: float = POWER) -> pd.Series:
@@ -116,9 +118,9 @@ def mix_sources(
     """
     own = docs.drop("tokens", "topic", "probability")
     described = with_topics(own)
-    keyed, names = described, [f"_{n}" for n in DIMENSIONS]
-    for name in DIMENSIONS:
-        keyed = keyed.withColumn(f"_{name}", F.coalesce(F.col(name).cast("string"), F.lit("(null)")))
+    names = [f"_{n}" for n in DIMENSIONS]
+    keys = [F.coalesce(F.col(n).cast("string"), F.lit("(null)")).alias(f"_{n}") for n in DIMENSIONS]
+    keyed = described.select(F.struct("*").alias("doc"), F.col("tokens"), *keys)
     cells = saved(keyed.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "cells")
     given = {f"_{name}": (targets or {}).get(name) for name in DIMENSIONS}
     if cells.count() > LOCAL_CELLS:
@@ -133,6 +135,8 @@ def mix_sources(
             shares[name] = pd.Series(dict(wanted), dtype=float) / sum(wanted.values()) if wanted else tempered(total[total > 0])
         found["probability"] = rake(found, shares, budget)
         chosen = docs.sparkSession.createDataFrame(found[[*names, "probability"]], ", ".join(f"{n} STRING" for n in names) + ", probability DOUBLE")
-    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+        # At most LOCAL_CELLS rows, so no text is shuffled to meet them.
+        chosen = F.broadcast(chosen)
+    draw = F.pmod(F.xxhash64("doc.doc_id", "doc.text", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     drawn = keyed.join(chosen, names).where((F.col("tokens") == 0) | (draw < F.col("probability")))
-    return drawn.select(*own.columns, "tokens", "topic", "probability")
+    return drawn.select("doc.*", "probability")

@@ -28,7 +28,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 NUMBER = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9])+")
-ADDRESS = re.compile(r"""[^\s@,;<>()"']{1,64}@[^\s@,;<>()"']{1,255}""")
+BESIDE_AT = re.compile(r"""[^\s@,;<>()"']+""")
 ALIKE_DIGITS = 7
 SHAPES = 4096
 # Log-weights of the field: a pattern's own label, like mentions, neighbours.
@@ -37,7 +37,8 @@ OBSERVED, ALIKE, NEIGHBOUR = 1e9, 6.0, 0.2
 # The most that a form speaks against a label, however often the corpus has it
 # without one.  It is less than ALIKE, so that one like match is enough.
 AGAINST = 4.0
-ROUNDS = 12
+# Messages pass along every chain of mentions, or until they hardly change.
+ROUNDS, SETTLED = 12, 1e-6
 Span = tuple[int, int, int]
 
 
@@ -70,10 +71,21 @@ def pattern_spans(text: str) -> list[Span]:
 
 def _shape(mention: str) -> int:
     """Number of a mention's form: letters and digits by class, runs shortened."""
-    form = re.sub(r"(a|9)\1+", r"\1\1", re.sub(r"[^\W\d_]", "a", re.sub(r"\d", "9", mention[:100])))
+    form = re.sub(r"(a|9)\1+", r"\1\1", re.sub(r"[^\W\d_]", "a", re.sub(r"\d", "9", mention)))
     return int.from_bytes(hashlib.blake2b(form.encode("utf-8", "replace"), digest_size=4).digest(), "little") % SHAPES
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Places of everything that looks like a name, an @ and a place, of any length."""
+    last, at = 0, text.find("@")
+    while at >= 0:
+        name, place = BESIDE_AT.match(text[last:at][::-1]), BESIDE_AT.match(text, at + 1)
+        if name and place:
+            yield at - name.end(), place.end()
+        last = place.end() if name and place else at + 1
+        at = text.find("@", last)
+
+
 def mentions(text: str, found: list[Span]) -> list[Span]:
     """Pattern matches, and the numbers and addresses that none of them touches (kind -1)."""
     if "@" not in text and not DIGIT.search(text):
@@ -82,7 +94,7 @@ def mentions(text: str, found: list[Span]) -> list[Span]:
     starts = np.array([a for a, _ in taken])
     ends = np.maximum.accumulate([b for _, b in taken]) if taken else starts
     rest = [m.span() for m in NUMBER.finditer(text) if len(DIGIT.findall(m[0])) >= ALIKE_DIGITS]
-    rest += [m.span() for m in ADDRESS.finditer(text)] if "@" in text else []
+    rest += addresses(text)
     free, last = [], 0
     for a, b in sorted(rest):
         i = int(np.searchsorted(starts, b))
@@ -130,14 +142,18 @@ def field_spans(text: str, found: list[Span], shapes: np.ndarray) -> list[Span]:
     back = np.roll(np.arange(len(source)), len(one))
     bonus = np.expm1(np.concatenate([weight, weight]))[:, None]
     message = np.zeros((len(source), len(KINDS) + 1))
-    for _ in range(max(ROUNDS, min(len(nodes), 100))):
+    for _ in range(max(ROUNDS, len(nodes))):
         belief = own.copy()
         np.add.at(belief, target, message)
         sent = belief[source] - message[back]
         sent = np.exp(sent - sent.max(axis=1, keepdims=True))
         # A link favours equal labels: all labels sum up, the same one weighs more.
         new = np.log(sent.sum(axis=1, keepdims=True) + bonus * sent)
-        message = 0.5 * message + 0.5 * (new - new.max(axis=1, keepdims=True))
+        new = 0.5 * message + 0.5 * (new - new.max(axis=1, keepdims=True))
+        settled = np.abs(new - message).max() < SETTLED
+        message = new
+        if settled:
+            break
     belief = own.copy()
     np.add.at(belief, target, message)
     best = belief.argmax(axis=1)

@@ -202,6 +202,17 @@ def test_personal_data(spark, docs, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_long_addresses_and_chains_of_mentions(spark):
+    # The addresses and numbers are made up for this test.
+    name = "bob." * 30
+    chain = " ".join(["+49 30 1234567"] + ["0301234567"] * 400)
+    text = f"{name}a@x.com, {name}a@{'host' * 80}"
+    docs = spark.createDataFrame([(1, text), (2, chain)], "doc_id INT, text STRING")
+    found = {r.doc_id: r.spans.split(",") for r in personal_data.find_personal_data(docs).collect()}
+    assert [s.partition(":")[0] for s in found[1]] == ["email", "email"] and found[1][1].endswith(str(len(text)))
+    assert len(found[2]) == 401
+
+
 def test_personal_data_among_many_plain_numbers(spark):
     # All numbers and addresses are made up for this test.
     text = "301234567, call +49 (30) 123-4567, again 301234567 or 301234567; bob@x.com, bob@localhost, 9999999999"
@@ -255,6 +266,14 @@ def test_mixing_meets_target_shares(spark, docs, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mixing_keeps_columns_of_any_name(docs):
+    clashing = docs.selectExpr("*", "1 AS described", "2 AS _source", "3 AS _lang", "4 AS _topic", "5 AS doc", "6 AS topic")
+    mixed = mixing.mix_sources(clashing)
+    assert mixed.columns == [*(c for c in clashing.columns if c not in ("tokens", "topic")), "tokens", "topic", "probability"]
+    assert [tuple(r) for r in mixed.select("described", "_source", "_lang", "_topic", "doc").distinct().collect()] == [(1, 2, 3, 4, 5)]
+    assert mixed.count() == mixing.mix_sources(docs).count()
+
+
 def test_mixing_keeps_the_target_of_every_source(spark):
     rows = [(i, f"w{i} " * 20, "en", f"s{i}") for i in range(2100)] + [(3000, "rare words", "en", "rare")]
     many = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING")
