@@ -25,7 +25,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies.
 
-    Rows without an id or a text are in no class and stay.
+    Rows without an id or a text are in no class and stay.  Of several rows with one
+    id, any one stays, also if their texts differ.
     """
     classes = near_duplicates.near_duplicate_classes(docs)
     copies = classes.where("doc_id <> class_id").select("doc_id").distinct()
