@@ -35,6 +35,8 @@ from serieswatch.llm.store import saved
 # probability of 5e-8 and fewer than four with one of 1e-4.
 BANDS, BAND_ROWS = 32, 4
 BLOCK_CHARS = 2_000_000
+# Signing a text takes memory as for so many characters, however short it is.
+TEXT_CHARS = 1_000
 LEADERS = 8
 # Shingles are ordered by how many texts have one of the same slot.  Where slots are
 # shared, the order is less telling, which costs time but no pair.
@@ -65,7 +67,7 @@ def _sign(texts: list[str | None], size: int) -> Iterator[tuple[np.ndarray, byte
         bags, chars, start = [], 0, at
         while at < len(texts) and chars < BLOCK_CHARS:
             bags.append(shingle_counts(texts[at], size))
-            chars += len(texts[at] or "")
+            chars += TEXT_CHARS + len(texts[at] or "")
             at += 1
         bag = np.repeat(np.arange(at - start), [len(x) for x, _ in bags])
         element, weight = np.concatenate([x for x, _ in bags]), np.concatenate([n for _, n in bags])

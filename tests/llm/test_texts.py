@@ -205,7 +205,7 @@ def test_personal_data(spark, docs, nothing):
 def test_long_addresses_and_chains_of_mentions(spark):
     # The addresses and numbers are made up for this test.
     name = "bob." * 30
-    chain = " ".join(["+49 30 1234567"] + ["0301234567"] * 400)
+    chain = "; ".join(["+49 30 1234567"] + ["0301234567"] * 400)
     text = f"{name}a@x.com, {name}a@{'host' * 80}"
     docs = spark.createDataFrame([(1, text), (2, chain)], "doc_id INT, text STRING")
     found = {r.doc_id: r.spans.split(",") for r in personal_data.find_personal_data(docs).collect()}
