@@ -60,19 +60,31 @@ def flag_report(df: DataFrame, keys: list[str], flag: str = "is_anomaly", label:
 
 def score_table(df: DataFrame, keys: list[str], score: str = "score", label: str = "label") -> DataFrame:
     """One row per key and distinct non-null score with its positive and
-    negative counts; the shuffle is on ``(keys, score)``, which spreads a hot
-    series."""
+    negative counts and, unlabelled rows included, its row count ``n_at``; the
+    shuffle is on ``(keys, score)``, which spreads a hot series."""
     s = df.where(F.col(score).isNotNull() & ~F.isnan(F.col(score)))
     return s.groupBy(*keys, F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("n_pos_at"),
         F.count_if(F.col(label) != 1).alias("n_neg_at"),
+        F.count(F.lit(1)).alias("n_at"),
     )
 
 
-def _cumulative(df: DataFrame, keys: list[str], score: str, label: str, block_rows: int) -> DataFrame:
+def flag_counts(table: DataFrame, keys: list[str]) -> DataFrame:
+    """``tp, fp, fn, tn`` per key from the :func:`score_table` of a flag as 0.0 or 1.0."""
+    up = F.col("score") == 1
+    return table.groupBy(*keys).agg(*[
+        F.sum(F.when(side, F.col(n)).otherwise(0)).alias(name)
+        for name, side, n in zip(COUNTS, (up, up, ~up, ~up), ("n_pos_at", "n_neg_at") * 2)
+    ])
+
+
+def _cumulative(
+    df: DataFrame, keys: list[str], score: str, label: str, block_rows: int, counted: bool = False
+) -> DataFrame:
     """Distinct scores ascending with running positive and negative counts and
     the class totals of their key."""
-    st = score_table(df, keys, score, label)
+    st = df if counted else score_table(df, keys, score, label)
     o = number_rows(st, keys, ["score"], "_srank", block_rows=block_rows)
     o = running_sums(o, {"_pos_le": "n_pos_at", "_neg_le": "n_neg_at"})
     out = o.frame.drop("_part")
@@ -111,11 +123,12 @@ def _at_or_above(c: DataFrame) -> tuple[Column, Column]:
 
 def pr_curve(
     df: DataFrame, keys: list[str], score: str = "score", label: str = "label",
-    *, block_rows: int = DEFAULT_BLOCK_ROWS,
+    *, block_rows: int = DEFAULT_BLOCK_ROWS, counted: bool = False,
 ) -> DataFrame:
     """Precision and recall of ``score >= s`` at every distinct score ``s``,
-    plus one end row per key (NULL threshold, recall 0, precision 1)."""
-    c = _cumulative(df, keys, score, label, block_rows)
+    plus one end row per key (NULL threshold, recall 0, precision 1).
+    With ``counted``, ``df`` is a :func:`score_table`."""
+    c = _cumulative(df, keys, score, label, block_rows, counted)
     tp, fp = _at_or_above(c)
     points = c.select(
         *keys,
@@ -134,12 +147,12 @@ def pr_curve(
 
 def roc_curve(
     df: DataFrame, keys: list[str], score: str = "score", label: str = "label",
-    *, block_rows: int = DEFAULT_BLOCK_ROWS,
+    *, block_rows: int = DEFAULT_BLOCK_ROWS, counted: bool = False,
 ) -> DataFrame:
     """False and true positive rates of ``score >= s`` at every distinct score,
     plus the origin with a NULL threshold.  A rate is NULL when its class is
-    empty."""
-    c = _cumulative(df, keys, score, label, block_rows)
+    empty.  With ``counted``, ``df`` is a :func:`score_table`."""
+    c = _cumulative(df, keys, score, label, block_rows, counted)
     tp, fp = _at_or_above(c)
     points = c.select(
         *keys,

@@ -147,14 +147,19 @@ def ema_detection_report(
     o = D.detect_ema(load_valid(spark, data_dir, block_rows))
     pts = o.frame.select("series_id", "t", "ts", "is_anomaly")
     j = attach_labels(pts, load_labels(spark, data_dir), "left")
-    flagged = j.groupBy("series_id").agg(F.count_if("is_anomaly").alias("n_flagged"))
-    ev = j.where(F.col("label").isNotNull()).withColumn("_s", F.col("is_anomaly").cast("double"))
-    rep = E.flag_report(ev, ["series_id"]).join(flagged, "series_id").select(
+    # A flag has two values, so all results follow from two rows a series.
+    flags = j.withColumn("score", F.col("is_anomaly").cast("double"))
+    sizes = checkpoint(E.score_table(flags, ["series_id"]))
+    n_flagged = F.sum(F.when(F.col("score") == 1, F.col("n_at")).otherwise(0))
+    flagged = sizes.groupBy("series_id").agg(n_flagged.alias("n_flagged"))
+    ev = sizes.where(F.col("n_pos_at") + F.col("n_neg_at") > 0)
+    rep = E.flag_auc(E.precision_recall_f1(E.flag_counts(ev, ["series_id"]))).join(flagged, "series_id").select(
         "series_id", "n_flagged", *E.COUNTS, "precision", "recall", "f1", "roc_auc"
     )
     base = out_dir or work_path(spark, "ema_detection_report")
-    E.pr_curve(ev, ["series_id"], "_s", block_rows=block_rows).write.mode("overwrite").parquet(f"{base}/pr_curve")
-    E.roc_curve(ev, ["series_id"], "_s", block_rows=block_rows).write.mode("overwrite").parquet(f"{base}/roc_curve")
+    for name, curve in (("pr_curve", E.pr_curve), ("roc_curve", E.roc_curve)):
+        points = curve(ev, ["series_id"], block_rows=block_rows, counted=True)
+        points.write.mode("overwrite").parquet(f"{base}/{name}")
     rep.write.mode("overwrite").parquet(f"{base}/metrics")
     return spark.read.parquet(f"{base}/metrics")
 

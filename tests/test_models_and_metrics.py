@@ -151,3 +151,13 @@ def test_vector_forest_matches_one_feature(spark):
     got = {r.vec_id: r.d for r in dep.groupBy("vec_id").agg(F.sum("depth").alias("d")).collect()}
     want, _ = _brute_depths(vals, vals, 3, n_trees=10)
     assert [got[i] for i in range(len(vals))] == want
+
+
+def test_flags_are_counted_once_for_counts_and_curves(spark):
+    rows = _eval_frame(spark, LABELS, FLAGS)
+    table = E.score_table(rows, ["series_id"])
+    counts = E.flag_counts(table, ["series_id"]).first()
+    assert (counts.tp, counts.fp, counts.fn, counts.tn) == (2, 2, 1, 3)
+    for curve in (E.pr_curve, E.roc_curve):
+        points = sorted(curve(table, ["series_id"], counted=True).collect(), key=str)
+        assert points == sorted(curve(rows, ["series_id"]).collect(), key=str) and len(points) == 3
