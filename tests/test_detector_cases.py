@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +131,29 @@ def test_expanding_zscore_of_a_constant_is_null(spark, block_rows):
     o = series(spark, [0.1] * 400, block_rows=block_rows)
     scored = W.expanding_zscore(o, "value", start=0).frame
     assert scored.count() == 400 and scored.where("z IS NOT NULL").count() == 0
+
+
+@pytest.mark.parametrize("w", [1, 7, 50])
+def test_trailing_windows_equal_their_definition(spark, w):
+    """Every window length, in one part and in several, with a spike and a stretch of equal values."""
+    x = [1e6 + (i * 37 % 101) / 7 for i in range(90)] + [1e9] + [0.1] * 70
+    for block_rows in (23, 1_000):
+        o = series(spark, x, block_rows=block_rows)
+        means = [r[0] for r in by_t(W.moving_average(o, w=w).frame, ["ma"])]
+        rows = by_t(W.rolling_stats(o, w=w).frame, ["mean", "std"])
+        for t, (mean, std) in enumerate(rows):
+            last = x[max(0, t - w + 1) : t + 1]
+            assert means[t] == pytest.approx(statistics.fmean(last), rel=1e-12)
+            if t < w - 1:
+                assert mean is None and std is None
+            else:
+                assert (mean, std) == pytest.approx((statistics.fmean(last), statistics.pstdev(last)), rel=1e-9)
+        assert rows[-1][1] == 0
+
+
+def test_trailing_windows_read_few_rows(spark, capsys):
+    """The cost of a row does not grow with the window: no frame is summed up again for each row."""
+    W.rolling_stats(series(spark, [1.0, 2.0]), w=400).frame.explain()
+    D.knn_score(D.by_value(series(spark, [1.0, 2.0]))).frame.explain()
+    plan = capsys.readouterr().out
+    assert "lag(" in plan and "avg(" not in plan and "collect_list(value" not in plan
