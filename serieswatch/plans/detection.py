@@ -64,7 +64,9 @@ def flagged_points(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT
     return o.frame.where("is_anomaly").select("series_id", "t", "ts", "value")
 
 
-def all_detectors(o: Ordered, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> Ordered:
+def all_detectors(
+    o: Ordered, *, block_rows: int = DEFAULT_BLOCK_ROWS, keep: tuple[str, ...] | None = None
+) -> Ordered:
     """All six detectors at their default settings on one frame.
 
     Adds ``score_<name>`` and ``flag_<name>`` for each name in
@@ -72,9 +74,16 @@ def all_detectors(o: Ordered, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> Ordere
     time-ordered parts; the frame is then re-ranked by value once for kNN and
     the exact quartiles, carrying every earlier column, so there is no join
     back.  Each stage is checkpointed, so no stage is computed twice.
+
+    A job that needs only the flags names the other columns to ``keep``; what is
+    left out is neither shuffled nor written.
     """
+    if keep is not None:
+        o = Ordered(o.frame.select(*o.keys, PART, o.pos, "value", *keep), o.parts, o.keys, o.pos)
     x = D.trailing_detectors(o)
     x = D.detect_zscore(x, score="score_zscore", out="flag_zscore")
+    if keep is not None:
+        x = Ordered(x.frame.drop(*[f"score_{d}" for d in DETECTORS]), x.parts, x.keys, x.pos)
     v = D.by_value(x, block_rows=block_rows)
     v = D.detect_knn(v, score="score_knn", out="flag_knn")
     v = D.detect_iqr(v, score="score_iqr", out="flag_iqr")
@@ -83,14 +92,14 @@ def all_detectors(o: Ordered, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> Ordere
 
 def majority_vote_job(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Six detectors combined by majority vote; a 3-3 tie flags."""
-    v = all_detectors(load_valid(spark, data_dir, block_rows), block_rows=block_rows)
+    v = all_detectors(load_valid(spark, data_dir, block_rows), block_rows=block_rows, keep=())
     voted = majority_vote(v.frame, [F.col(f"flag_{d}") for d in DETECTORS])
     return voted.select("series_id", "t", "n_votes", "is_anomaly")
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Points and flags per series for each of the six detectors."""
-    v = all_detectors(load_valid(spark, data_dir, block_rows), block_rows=block_rows)
+    v = all_detectors(load_valid(spark, data_dir, block_rows), block_rows=block_rows, keep=())
     long = v.frame.select(
         "series_id",
         F.explode(

@@ -157,3 +157,13 @@ def test_trailing_windows_read_few_rows(spark, capsys):
     D.knn_score(D.by_value(series(spark, [1.0, 2.0]))).frame.explain()
     plan = capsys.readouterr().out
     assert "lag(" in plan and "avg(" not in plan and "collect_list(value" not in plan
+
+
+def test_flags_alone_carry_no_other_columns(spark):
+    from serieswatch.plans.detection import DETECTORS, all_detectors
+
+    o = series(spark, [float(i % 7) for i in range(60)] + [500.0])
+    flags = [f"flag_{d}" for d in DETECTORS]
+    whole, lean = all_detectors(o).frame, all_detectors(o, keep=()).frame
+    assert by_t(lean, flags) == by_t(whole, flags)
+    assert not {c for c in lean.columns if c.startswith("score_")} - {"score_knn", "score_iqr"}
