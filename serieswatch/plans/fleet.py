@@ -76,7 +76,7 @@ def learned_ensemble(
     of the equal vote, are written under ``out_dir`` as ``model`` and ``metrics``.
     """
     flags = L.pattern([F.col(f"flag_{d}") for d in DETECTORS])
-    detected = all_detectors(load_valid(spark, data_dir, block_rows), block_rows=block_rows).frame
+    detected = all_detectors(load_valid(spark, data_dir, block_rows), block_rows=block_rows, keep=("ts",)).frame
     points = checkpoint(detected.select("series_id", "t", "ts", "value", flags.alias("pattern")))
     labelled = attach_labels(points, load_labels(spark, data_dir)).withColumn("later", F.col("t") >= N_TRAIN)
     # At most a row for each pattern and part.
